@@ -106,3 +106,30 @@ def clean_name(s: pd.Series) -> pd.Series:
 def fold_text(s: pd.Series) -> pd.Series:
     """Trimmed, accent-free, lower-case form used to match spellings of a name."""
     return s.map(_fold, na_action="ignore")
+
+
+def rounded_ratio(numerator: Column, denominator: Column, places: int,
+                  precision: int = 14) -> Column:
+    """numerator / denominator rounded half away from zero to ``places``, exactly.
+
+    Both inputs must be whole numbers (for money, pass amounts in cents and the
+    matching ``places``). The rounding is done in integer arithmetic,
+    ``(2|a|·10^p + b) div 2b``, so a tie is never decided by a truncated quotient.
+    NULL when the denominator is 0 or NULL.
+    """
+    a = numerator.cast("decimal(38,0)")
+    b = denominator.cast("decimal(38,0)")
+    scale = F.lit(10 ** places).cast("decimal(38,0)")
+    den = F.abs(b) * 2
+    q = (F.abs(a) * scale * 2 + F.abs(b)).cast("decimal(38,0)")
+    whole = ((q - q % den) / den).cast("decimal(38,0)")
+    sign = F.signum(a) * F.signum(b)
+    value = (sign * whole).cast("decimal(38,0)") / scale
+    return F.when(b.isNotNull() & (b != 0), value.cast(f"decimal({precision},{places})"))
+
+
+def rounded_mean(total: Column, count: Column, total_scale: int, places: int,
+                 precision: int = 14) -> Column:
+    """Mean (total / count) rounded half away from zero to ``places`` (>= total_scale), exactly."""
+    units = (total * F.lit(10 ** total_scale)).cast("decimal(38,0)")
+    return rounded_ratio(units, count * F.lit(10 ** total_scale), places, precision)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from starloom.operators.calendar import calendar_span, date_dimension
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
+from starloom.plans import marts as mart_plans
+from starloom.operators.scd2 import scd2_apply
 from starloom.session import run_folder
 from starloom.sources.quotes import daily_rates
 from starloom.sources.staging import write_staging
@@ -157,6 +159,45 @@ class Warehouse:
         self.table(fact)
         return self._tables[f"{fact}_drops"]
 
+    # ------------------------------------------------------------ marts
+    def mart(self, mart: str, after_history: bool = False) -> dict[str, DataFrame]:
+        """The stored tables of mart ``mart``; ``after_history`` cuts it from refreshed dims."""
+        tag = f"mart_{mart}" + ("_v2" if after_history else "")
+        if tag not in self._tables:
+            fact = self.table(mart_plans.MART_FACT[mart])
+            dims_in = {"dim_date": self.table("date_dimension")}
+            for t in mart_plans.MART_KEYS[mart]:
+                name = t
+                if after_history and t in ("dim_product", "dim_customer"):
+                    name = {"dim_product": "dim_product_history", "dim_customer": "dim_customer_history"}[t]
+                dims_in[t] = self.table(name)
+            tables = mart_plans.cut_mart(mart, fact, dims_in)
+            self._tables[tag] = {t: self._save(f"{tag}/{t}", df) for t, df in tables.items()}
+        return self._tables[tag]
+
+    # ------------------------------------------------------------ history refreshes
+    def _build_dim_product_history(self) -> DataFrame:
+        s = self.staged()
+        snap = dims.snapshot_rows(s["store_products"], "latest")
+        as_of = dims.snapshot_date(s["store_products"], "latest")
+        out = scd2_apply(self.table("dim_product"), dims.local_product_rows(snap), ["source", "source_key"],
+                         ["name", "category", "price", "discontinued"], as_of, "product_key")
+        return self._save("dim_product_history", out)
+
+    def _build_dim_customer_history(self) -> DataFrame:
+        s = self.staged()
+        snap = dims.snapshot_rows(s["parties"], "latest")
+        as_of = dims.snapshot_date(s["parties"], "latest")
+        out = scd2_apply(self.table("dim_customer"), dims.local_customer_rows(snap), ["source", "source_key"],
+                         ["name", "income_band"], as_of, "customer_key")
+        return self._save("dim_customer_history", out)
+
+    def staged_groups(self, name: str) -> DataFrame:
+        """Distinct raw rows of a source table (valid or not) with their copy counts."""
+        self.staged()
+        return (self.spark.read.parquet(self.path(f"staging/groups/{name}"))
+                .withColumn("_valid", F.col("_valid").cast("boolean")))
+
     def load_all(self) -> dict[str, DataFrame]:
         """Build every warehouse table; returns them by name."""
         names = ["date_dimension", "daily_usd_rates", "dim_location", "dim_product", "dim_customer",
