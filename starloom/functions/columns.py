@@ -8,9 +8,11 @@ dimension attributes (names, city spellings), never to fact-sized columns.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -87,6 +89,11 @@ def lead_time_days(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_c(end), _c(start)).cast("int")
 
 
+# Ship this module's UDF code to Python workers by value, so executors need not have
+# the package installed to run the two text helpers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _nfc_strip(v):
     return unicodedata.normalize("NFC", v).strip()
 
