@@ -4,6 +4,11 @@ A key is the row's position in natural-key order, offset by ``start``. The rows
 range-partitioned on the natural key, numbered inside each range with a window, and
 shifted by the row counts of all lower ranges. No step gathers the table in one
 task, and the result does not depend on how the input was partitioned.
+
+The range-partitioned rows are checkpointed (written to the shared checkpoint
+folder) before they are numbered and counted: range bounds come from sampling, and
+two separate executions over input whose row order varies could otherwise disagree
+on which range a row belongs to.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_root
+
 
 def assign_surrogate_keys(df: DataFrame, order_cols: list[str | Column], key_col: str,
                           start: int | Column = 1, num_ranges: int | None = None) -> DataFrame:
@@ -20,7 +27,9 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str | Column], key_col
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(spark)
+    ranged = (df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)) - 1)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

@@ -124,7 +124,7 @@ loc_rows AS (
   FROM dest x
   LEFT JOIN local_city l ON x.country = 'Brasil' AND l.state_code = x.region AND l.city_fold = x.city_fold
   LEFT JOIN census_fold c ON x.country = 'Brasil' AND c.state_code = x.region AND c.city_fold = x.city_fold),
-dim_location AS (SELECT row_number() OVER (ORDER BY district_id NULLS FIRST, country, state_code NULLS FIRST, city)
+dim_location AS (SELECT row_number() OVER (ORDER BY district_id NULLS FIRST, country NULLS FIRST, state_code NULLS FIRST, city NULLS FIRST)
   AS location_key, * FROM loc_rows),
 ship_keys AS (SELECT location_key, country, coalesce(state_code, '') AS region,
   lower(strip_accents(trim(city))) AS city_fold FROM dim_location WHERE district_id IS NULL),
@@ -303,11 +303,11 @@ SELECT f.customer_key, c.name, CASE WHEN c.party_type = 2 THEN 'PJ' ELSE 'PF' EN
 FROM fact_sales_final f LEFT JOIN dim_customer c USING (customer_key) WHERE f.source = 'LOCAL'
 GROUP BY f.customer_key, c.name, c.party_type"""
 
-LATE_ARRIVALS_SQL = """
-WITH o AS (
-  SELECT 'LOCAL' AS source, sale_date AS d, ingested_at FROM (SELECT DISTINCT * FROM store_orders)
+LATE_ARRIVALS_SQL = WAREHOUSE_CTES + """,
+o AS (
+  SELECT 'LOCAL' AS source, sale_date AS d, ingested_at FROM s_store_orders
   UNION ALL
-  SELECT 'EXPORT', arg_min(order_date, ingested_at), min(ingested_at) FROM export_orders GROUP BY order_id)
+  SELECT 'EXPORT', arg_min(order_date, ingested_at), min(ingested_at) FROM s_export_orders GROUP BY order_id)
 SELECT source, strftime(d, '%Y-%m') AS year_month, count(*) AS orders,
   count(*) FILTER (WHERE CAST(ingested_at AS DATE) - d >= 3) AS late_orders,
   CAST(max(CAST(ingested_at AS DATE) - d) AS INTEGER) AS max_delay_days
