@@ -36,8 +36,8 @@ s_export_lines AS (SELECT DISTINCT * FROM export_order_lines WHERE discount IS N
   AND product_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL),
 cur_orders AS (SELECT * FROM s_export_orders
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1),
-q_day AS (SELECT CAST(quote_ts AS DATE) AS quote_day, arg_max(buy_rate, quote_id) AS buy_rate,
-  arg_max(sell_rate, quote_id) AS sell_rate FROM s_quotes GROUP BY 1),
+q_day AS (SELECT CAST(quote_ts AS DATE) AS quote_day, arg_max_null(buy_rate, quote_id) AS buy_rate,
+  arg_max_null(sell_rate, quote_id) AS sell_rate FROM s_quotes GROUP BY 1),
 q_span AS (SELECT CAST(d AS DATE) AS rate_date FROM range(
   (SELECT CAST(min(quote_day) AS TIMESTAMP) FROM q_day),
   (SELECT CAST(max(quote_day) AS TIMESTAMP) FROM q_day) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
@@ -78,14 +78,14 @@ cust_rows AS (
     birth_date, 'Brasil' AS country
   FROM s_parties WHERE party_type IN (1, 2) AND snapshot_date = (SELECT min(snapshot_date) FROM s_parties)
   UNION ALL
-  SELECT 'EXPORT', customer.customer_code, arg_max(customer.company_name, ingested_at), NULL, NULL, NULL, NULL,
-    NULL, NULL, coalesce((SELECT standard FROM xw WHERE label = arg_max(customer.country, ingested_at)),
-                          arg_max(customer.country, ingested_at))
+  SELECT 'EXPORT', customer.customer_code, arg_max_null(customer.company_name, ingested_at), NULL, NULL, NULL, NULL,
+    NULL, NULL, coalesce((SELECT standard FROM xw WHERE label = arg_max_null(customer.country, ingested_at)),
+                          arg_max_null(customer.country, ingested_at))
   FROM cur_orders WHERE customer.customer_code IS NOT NULL GROUP BY customer.customer_code),
 dim_customer AS (
   SELECT row_number() OVER (ORDER BY source, source_key) AS customer_key, *, 1 AS version,
     DATE '1900-01-01' AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_current FROM cust_rows),
-homes AS (SELECT party_id, arg_min(district_id, address_id) AS district_id FROM s_addresses
+homes AS (SELECT party_id, arg_min_null(district_id, address_id) AS district_id FROM s_addresses
   WHERE is_preferred GROUP BY party_id),
 supp_rows AS (
   SELECT 'LOCAL' AS source, CAST(p.party_id AS VARCHAR) AS source_key, trim(nfc_normalize(p.name)) AS name,
@@ -98,14 +98,14 @@ supp_rows AS (
   FROM s_export_products WHERE supplier.supplier_id IS NOT NULL GROUP BY supplier.supplier_id),
 dim_supplier AS (SELECT row_number() OVER (ORDER BY source, source_key) AS supplier_key, * FROM supp_rows),
 census1 AS (SELECT city_name, state_code, min(census_code) AS census_code,
-  arg_min(population, census_code) AS population, arg_min(ref_year, census_code) AS ref_year
+  arg_min_null(population, census_code) AS population, arg_min_null(ref_year, census_code) AS ref_year
   FROM s_census GROUP BY ALL),
 census_fold AS (SELECT lower(strip_accents(trim(city_name))) AS city_fold, state_code, min(census_code) AS census_code,
-  arg_min(population, census_code) AS population, arg_min(ref_year, census_code) AS ref_year
+  arg_min_null(population, census_code) AS population, arg_min_null(ref_year, census_code) AS ref_year
   FROM s_census GROUP BY ALL),
 local_city AS (SELECT lower(strip_accents(trim(city_name))) AS city_fold, state_code, min(city_id) AS city_id,
-  arg_min(city_name, city_id) AS city_name, arg_min(state_id, city_id) AS state_id,
-  arg_min(state_name, city_id) AS state_name FROM s_districts GROUP BY ALL),
+  arg_min_null(city_name, city_id) AS city_name, arg_min_null(state_id, city_id) AS state_id,
+  arg_min_null(state_name, city_id) AS state_name FROM s_districts GROUP BY ALL),
 spellings AS (SELECT coalesce((SELECT standard FROM xw WHERE label = ship_country), ship_country) AS country,
   coalesce(ship_region, '') AS region, lower(strip_accents(trim(ship_city))) AS city_fold,
   trim(ship_city) AS spelling, count(*) AS n FROM cur_orders WHERE ship_city IS NOT NULL GROUP BY ALL),
@@ -307,7 +307,7 @@ LATE_ARRIVALS_SQL = WAREHOUSE_CTES + """,
 o AS (
   SELECT 'LOCAL' AS source, sale_date AS d, ingested_at FROM s_store_orders
   UNION ALL
-  SELECT 'EXPORT', arg_min(order_date, ingested_at), min(ingested_at) FROM s_export_orders GROUP BY order_id)
+  SELECT 'EXPORT', arg_min_null(order_date, ingested_at), min(ingested_at) FROM s_export_orders GROUP BY order_id)
 SELECT source, strftime(d, '%Y-%m') AS year_month, count(*) AS orders,
   count(*) FILTER (WHERE CAST(ingested_at AS DATE) - d >= 3) AS late_orders,
   CAST(max(CAST(ingested_at AS DATE) - d) AS INTEGER) AS max_delay_days
