@@ -16,10 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 _RUN_IDS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[int, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "starloom",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session tuned for warehouse loads: AQE with skew-join splitting, UTC clock."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -33,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "starloom",
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -41,17 +44,18 @@ def build_session(master: str = "local[*]", app_name: str = "starloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset and the session runs in local mode, a new temporary folder is
-    created and registered on the session; on a cluster an unset value is an error,
-    because a machine-local folder would not survive the loss of that machine.
+    The setting is fixed when the session starts. When it is unset and the session
+    runs in local mode, a new temporary folder is used for this session; on a
+    cluster an unset value is an error, because a machine-local folder would not
+    survive the loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(spark))
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse jobs")
         root = tempfile.mkdtemp(prefix="starloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[id(spark)] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

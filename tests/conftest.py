@@ -12,10 +12,8 @@ from starloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starloom-tests-"))
-    yield session
+    yield build_session("local[4]", shuffle_partitions=4,
+                        checkpoint_dir=tempfile.mkdtemp(prefix="starloom-tests-"))
 
 
 @pytest.fixture(scope="session")
