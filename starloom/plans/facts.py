@@ -46,8 +46,11 @@ def first_reason(rules: list[tuple[Column, str]]) -> Column:
 
 def local_sales_lines(lines: DataFrame, orders: DataFrame, addresses: DataFrame,
                       dim_customer: DataFrame, dim_product: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """LOCAL order lines in BRL with keys and measures, annotated with drop reasons."""
-    headers = orders.select("sale_id", "party_id", "sale_date", "invoice_date", F.lit(True).alias("_has_order"))
+    """LOCAL order lines in BRL with keys and measures, annotated with drop reasons.
+
+    Customer and home-district lookups run on the order headers, so the line-sized
+    side is shuffled only for the header join and the product lookup.
+    """
     customers = current_members(dim_customer, LOCAL, "customer_key", "customer_ref")
     products = current_members(dim_product, LOCAL, "product_key", "product_ref")
     districts = (dim_location.where(F.col("district_id").isNotNull())
@@ -55,12 +58,13 @@ def local_sales_lines(lines: DataFrame, orders: DataFrame, addresses: DataFrame,
     homes = (preferred_addresses(addresses).select("party_id", "district_id")
              .join(districts, "district_id", "left")
              .select(F.col("party_id").cast("string").alias("customer_ref"), "location_key"))
-    x = (lines.join(headers, "sale_id", "left")
-         .withColumn("customer_ref", F.col("party_id").cast("string"))
-         .withColumn("product_ref", F.col("product_id").cast("string"))
-         .join(customers, "customer_ref", "left")
-         .join(products, "product_ref", "left")
-         .join(homes, "customer_ref", "left"))
+    headers = (orders.select("sale_id", F.col("party_id").cast("string").alias("customer_ref"), "sale_date",
+                             "invoice_date", F.lit(True).alias("_has_order"))
+               .join(customers, "customer_ref", "left")
+               .join(homes, "customer_ref", "left"))
+    x = (lines.withColumn("product_ref", F.col("product_id").cast("string"))
+         .join(headers, "sale_id", "left")
+         .join(products, "product_ref", "left"))
     measures = line_measures("quantity", "unit_price", F.lit(0).cast("decimal(5,4)"))
     return x.select(
         F.lit(LOCAL).alias("source"), F.col("sale_id").cast("string").alias("order_no"),
@@ -82,24 +86,27 @@ def local_sales_lines(lines: DataFrame, orders: DataFrame, addresses: DataFrame,
 def export_sales_lines(lines: DataFrame, current_orders: DataFrame, rates: DataFrame,
                        dim_customer: DataFrame, dim_product: DataFrame, dim_salesperson: DataFrame,
                        spelling_keys: DataFrame) -> DataFrame:
-    """EXPORT order lines converted to BRL at the order day's buy rate."""
-    headers = current_orders.select(
-        "order_id", "order_date", "shipped_date",
-        F.col("customer.customer_code").alias("customer_ref"),
-        F.col("salesperson.employee_id").cast("string").alias("salesperson_ref"),
-        "ship_country", F.coalesce(F.col("ship_region"), F.lit("")).alias("region"), "ship_city",
-        F.lit(True).alias("_has_order"))
+    """EXPORT order lines converted to BRL at the order day's buy rate.
+
+    Rate, customer, salesperson and ship-to lookups run on the current order headers.
+    """
     day_rate = F.broadcast(rates.select(F.col("rate_date").alias("order_date"), F.col("buy_rate").alias("fx_rate")))
     customers = current_members(dim_customer, EXPORT, "customer_key", "customer_ref")
     products = current_members(dim_product, EXPORT, "product_key", "product_ref")
     people = dim_salesperson.select(F.col("source_key").alias("salesperson_ref"), "salesperson_key")
-    x = (lines.join(headers, "order_id", "left")
-         .join(day_rate, "order_date", "left")
-         .withColumn("product_ref", F.col("product_id").cast("string"))
-         .join(customers, "customer_ref", "left")
-         .join(products, "product_ref", "left")
-         .join(people, "salesperson_ref", "left")
-         .join(spelling_keys, ["ship_country", "region", "ship_city"], "left"))
+    headers = (current_orders.select(
+                   "order_id", "order_date", "shipped_date",
+                   F.col("customer.customer_code").alias("customer_ref"),
+                   F.col("salesperson.employee_id").cast("string").alias("salesperson_ref"),
+                   "ship_country", F.coalesce(F.col("ship_region"), F.lit("")).alias("region"), "ship_city",
+                   F.lit(True).alias("_has_order"))
+               .join(day_rate, "order_date", "left")
+               .join(customers, "customer_ref", "left")
+               .join(people, "salesperson_ref", "left")
+               .join(spelling_keys, ["ship_country", "region", "ship_city"], "left"))
+    x = (lines.withColumn("product_ref", F.col("product_id").cast("string"))
+         .join(headers, "order_id", "left")
+         .join(products, "product_ref", "left"))
     unit = round_money(float_to_decimal("unit_price", 2) * F.col("fx_rate"), 2, 12)
     pct = float_to_decimal("discount", 4, 5)
     measures = line_measures("quantity", unit, pct)

@@ -312,3 +312,131 @@ SELECT source, strftime(d, '%Y-%m') AS year_month, count(*) AS orders,
   count(*) FILTER (WHERE CAST(ingested_at AS DATE) - d >= 3) AS late_orders,
   CAST(max(CAST(ingested_at AS DATE) - d) AS INTEGER) AS max_delay_days
 FROM o GROUP BY ALL"""
+
+
+def _staging_counts_sql() -> str:
+    from starloom.sources.schemas import NOT_NULL, RAW_TABLES
+    parts = []
+    for t in RAW_TABLES:
+        ok = " AND ".join(f"{c} IS NOT NULL" for c in NOT_NULL[t]) or "TRUE"
+        parts.append(f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+                     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t} WHERE {ok})) "
+                     f"AS rows_rejected, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t} WHERE {ok})) AS rows_accepted")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duplicate_rows_sql() -> str:
+    from starloom.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+    parts = []
+    for t in RAW_TABLES:
+        first = RAW_SCHEMAS[t].split()[0]
+        parts.append(f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+                     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+                     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows, "
+                     f"(SELECT count(*) FROM (SELECT {first} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {first} "
+                     f"HAVING count(*) > 1)) AS shared_keys")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_INGEST_SQL = _staging_counts_sql()
+DUPLICATE_RAW_ROWS_SQL = _duplicate_rows_sql()
+
+# The calendar: whole years around every staged fact date, fixed and Easter-based holidays.
+CALENDAR_CTES = r""",
+span AS (SELECT min(y0) AS y0, max(y1) AS y1 FROM (
+  SELECT min(least(sale_date, coalesce(invoice_date, sale_date))) AS lo, max(greatest(sale_date, coalesce(invoice_date, sale_date))) AS hi FROM s_store_orders
+  UNION ALL SELECT min(least(order_date, coalesce(shipped_date, order_date))), max(greatest(order_date, coalesce(shipped_date, order_date))) FROM s_export_orders
+  UNION ALL SELECT min(least(order_date, coalesce(receipt_date, order_date))), max(greatest(order_date, coalesce(receipt_date, order_date))) FROM s_purchases
+  ) t(lo, hi), LATERAL (SELECT year(lo) AS y0, year(hi) AS y1)),
+cal_days AS (SELECT CAST(d AS DATE) AS date FROM range(
+  (SELECT make_timestamp(y0, 1, 1, 0, 0, 0) FROM span), (SELECT make_timestamp(y1 + 1, 1, 1, 0, 0, 0) FROM span),
+  INTERVAL 1 DAY) t(d)),
+years AS (SELECT DISTINCT year(date) AS y FROM cal_days),
+easter AS (SELECT y, make_date(y, CAST((h + l - 7 * m + 114) // 31 AS INTEGER),
+                                  CAST(((h + l - 7 * m + 114) % 31) + 1 AS INTEGER)) AS e
+  FROM (SELECT y, h, l, (a + 11 * h + 22 * l) // 451 AS m FROM (
+    SELECT y, a, h, (32 + 2 * e + 2 * i - h - k) % 7 AS l FROM (
+      SELECT y, a, e, i, k, (19 * a + b - d - g + 15) % 30 AS h FROM (
+        SELECT y, y % 19 AS a, y // 100 AS b, (y // 100) // 4 AS d, (y // 100) % 4 AS e,
+          ((y // 100) - ((y // 100) + 8) // 25 + 1) // 3 AS g, (y % 100) // 4 AS i, (y % 100) % 4 AS k
+        FROM years))))),
+fixed(mo, dy, name, from_year) AS (VALUES (1, 1, 'Confraternização Universal', 0), (4, 21, 'Tiradentes', 0),
+  (5, 1, 'Dia do Trabalho', 0), (9, 7, 'Independência do Brasil', 0), (10, 12, 'Nossa Senhora Aparecida', 0),
+  (11, 2, 'Finados', 0), (11, 15, 'Proclamação da República', 0), (12, 25, 'Natal', 0),
+  (11, 20, 'Consciência Negra', 2024)),
+date_dimension AS (
+  SELECT CAST(strftime(c.date, '%Y%m%d') AS INTEGER) AS date_key, c.date, year(c.date) AS year,
+    CASE WHEN month(c.date) <= 6 THEN 1 ELSE 2 END AS half, quarter(c.date) AS quarter, month(c.date) AS month,
+    dayofmonth(c.date) AS day, dayofweek(c.date) + 1 AS weekday, dayofweek(c.date) IN (0, 6) AS is_weekend,
+    f.name IS NOT NULL OR c.date = x.e - 2 AS is_holiday,
+    c.date = x.e - 47 OR c.date = x.e + 60 AS is_optional_day,
+    CASE WHEN c.date = x.e + 60 THEN 'Corpus Christi (ponto facultativo)'
+         WHEN c.date = x.e - 47 THEN 'Carnaval (ponto facultativo)'
+         WHEN c.date = x.e - 2 THEN 'Sexta-feira Santa (Paixão de Cristo)' ELSE f.name END AS holiday_name
+  FROM cal_days c JOIN easter x ON x.y = year(c.date)
+  LEFT JOIN fixed f ON f.mo = month(c.date) AND f.dy = dayofmonth(c.date) AND year(c.date) >= f.from_year)
+"""
+
+HOLIDAY_EFFECT_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT CASE WHEN d.is_holiday THEN 'FERIADO' WHEN d.is_optional_day THEN 'PONTO FACULTATIVO' ELSE 'DIA COMUM' END
+    AS day_type, count(DISTINCT f.sale_date) AS days, CAST(sum(f.net) AS DECIMAL(24,2)) AS revenue,
+  CAST(sum(f.net) AS DOUBLE) / count(DISTINCT f.sale_date) AS revenue_per_day
+FROM fact_sales_final f JOIN date_dimension d ON d.date = f.sale_date WHERE f.source = 'LOCAL' GROUP BY 1"""
+
+TABLE_VOLUMES_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'dw.fact_sales' AS object, (SELECT count(*) FROM fact_sales_final) AS rows
+UNION ALL SELECT 'dw.fact_purchases', (SELECT count(*) FROM fact_purchases)
+UNION ALL SELECT 'dw.fact_deliveries', (SELECT count(*) FROM fact_deliveries)
+UNION ALL SELECT 'dw.dim_date', (SELECT count(*) FROM date_dimension)
+UNION ALL SELECT 'mart_sales.fact_sales', (SELECT count(*) FROM fact_sales_final)
+UNION ALL SELECT 'mart_procurement.fact_purchases', (SELECT count(*) FROM fact_purchases)
+UNION ALL SELECT 'mart_logistics.fact_deliveries', (SELECT count(*) FROM fact_deliveries)"""
+
+CENSUS_ENRICHMENT_AUDIT_SQL = WAREHOUSE_CTES + """
+SELECT CASE WHEN district_id IS NOT NULL THEN 'district' ELSE 'destination' END AS kind, count(*) AS locations,
+  count(census_code) AS with_census_code, count(population) AS with_population
+FROM dim_location WHERE country = 'Brasil' GROUP BY 1"""
+
+# Exact half-away-from-zero ratio of two whole numbers to 2 places.
+_RATIO2 = "CAST(sign({a}) * sign({b}) * ((2 * abs(CAST({a} AS HUGEINT)) * 100 + abs({b})) // (2 * abs({b}))) AS DOUBLE) / 100"
+
+PRODUCT_MARGIN_SQL = WAREHOUSE_CTES + """,
+bought AS (SELECT p.source_key, sum(f.quantity) AS qb, CAST(sum(f.gross) * 100 AS HUGEINT) AS cost_c
+  FROM fact_purchases f JOIN dim_product p USING (product_key) GROUP BY 1),
+sold AS (SELECT p.source_key, sum(f.quantity) AS qs, CAST(sum(f.net) * 100 AS HUGEINT) AS rev_c,
+  arg_max_null(p.name, p.version) AS name
+  FROM fact_sales_final f JOIN dim_product p USING (product_key) WHERE f.source = 'LOCAL' GROUP BY 1),
+m AS (SELECT source_key, name, CAST(qb AS BIGINT) AS qty_bought, CAST(qs AS BIGINT) AS qty_sold,
+  CASE WHEN qb <> 0 THEN CAST(""" + _RATIO2.format(a="cost_c", b="qb * 100") + """ AS DECIMAL(14,2)) END AS unit_cost,
+  CASE WHEN qs <> 0 THEN CAST(""" + _RATIO2.format(a="rev_c", b="qs * 100") + """ AS DECIMAL(14,2)) END AS unit_price,
+  CASE WHEN qb <> 0 AND qs <> 0 THEN CAST(""" + _RATIO2.format(a="rev_c * qb - cost_c * qs", b="qs * qb * 100") + """
+    AS DECIMAL(14,2)) END AS unit_margin
+  FROM bought JOIN sold USING (source_key))
+SELECT *, CASE WHEN unit_price IS NOT NULL AND unit_price <> 0
+  THEN round_even(CAST(unit_margin AS DOUBLE) / CAST(unit_price AS DOUBLE) * 100, 1) END AS margin_pct FROM m"""
+
+CHEAPEST_SUPPLIER_PER_PRODUCT_SQL = WAREHOUSE_CTES + """,
+g AS (SELECT product_ref, supplier_ref, CAST(sum(quantity * unit_cost) * 100 AS HUGEINT) AS spend_c,
+  sum(quantity) AS qty FROM fact_purchases GROUP BY 1, 2 HAVING sum(quantity) > 0)
+SELECT product_ref, supplier_ref, CAST(""" + _RATIO2.format(a="spend_c", b="qty * 100") + """ AS DECIMAL(14,2))
+    AS mean_cost, count(*) OVER (PARTITION BY product_ref) AS suppliers
+FROM g QUALIFY row_number() OVER (PARTITION BY product_ref
+  ORDER BY CAST(spend_c AS DOUBLE) / qty, CAST(supplier_ref AS BIGINT)) = 1"""
+
+ORDERS_LOST_IN_LOAD_SQL = WAREHOUSE_CTES + """,
+o AS (
+  SELECT 'LOCAL' AS source, CAST(o.sale_id AS VARCHAR) AS order_no, o.sale_date AS order_date,
+    (SELECT count(*) FROM s_store_lines l WHERE l.sale_id = o.sale_id) AS lines,
+    CAST(o.party_id AS VARCHAR) AS cref, TRUE AS has_rate
+  FROM s_store_orders o
+  UNION ALL
+  SELECT 'EXPORT', CAST(o.order_id AS VARCHAR), o.order_date,
+    (SELECT count(*) FROM s_export_lines l WHERE l.order_id = o.order_id), o.customer.customer_code,
+    EXISTS (SELECT 1 FROM rates r WHERE r.rate_date = o.order_date)
+  FROM cur_orders o)
+SELECT source, order_no, order_date, lines,
+  CASE WHEN NOT has_rate THEN 'no_rate'
+       WHEN NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.source = o.source AND c.source_key = o.cref)
+         THEN 'unknown_customer' ELSE 'no_valid_line' END AS reason
+FROM o WHERE lines > 0
+  AND NOT EXISTS (SELECT 1 FROM fact_sales_final f WHERE f.source = o.source AND f.order_no = o.order_no)"""
