@@ -16,6 +16,7 @@ from starloom.operators.joins import count_rows
 from starloom.plans.dimensions import LOCATION_COLUMNS
 from starloom.plans.facts import DELIVERY_COLUMNS, PURCHASE_COLUMNS, SALES_COLUMNS
 from starloom.plans.warehouse import open_warehouse
+from starloom.session import run_concurrently
 from starloom.sources.files import export_csv
 
 
@@ -119,8 +120,9 @@ def warehouse_full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the whole initial load and report every stored table with its row count."""
     wh = open_warehouse(spark, raw_dir)
     tables = {f"dw.{n}": df for n, df in wh.load_all().items()}
-    for mart in ("sales", "procurement", "logistics"):
-        tables.update({f"mart_{mart}.{t}": df for t, df in wh.mart(mart).items()})
+    marts = run_concurrently({m: (lambda m=m: wh.mart(m)) for m in ("sales", "procurement", "logistics")})
+    for mart, mart_tables in marts.items():
+        tables.update({f"mart_{mart}.{t}": df for t, df in mart_tables.items()})
     return count_rows(tables, "table_name", "rows")
 
 

@@ -20,7 +20,7 @@ from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans import marts as mart_plans
 from starloom.operators.scd2 import scd2_apply
-from starloom.session import run_folder
+from starloom.session import run_concurrently, run_folder
 from starloom.sources.quotes import daily_rates
 from starloom.sources.staging import write_staging
 
@@ -72,6 +72,12 @@ class Warehouse:
             self._tables[name] = builder()
         return self._tables[name]
 
+    def build(self, *names: str) -> None:
+        """Build several tables whose inputs are already stored, side by side."""
+        missing = [n for n in names if n not in self._tables]
+        built = run_concurrently({n: getattr(self, f"_build_{n}") for n in missing})
+        self._tables.update(built)
+
     def _build_current_export_orders(self) -> DataFrame:
         return self._save("current_export_orders", dims.current_export_orders(self.staged()["export_orders"]))
 
@@ -172,7 +178,8 @@ class Warehouse:
                     name = {"dim_product": "dim_product_history", "dim_customer": "dim_customer_history"}[t]
                 dims_in[t] = self.table(name)
             tables = mart_plans.cut_mart(mart, fact, dims_in)
-            self._tables[tag] = {t: self._save(f"{tag}/{t}", df) for t, df in tables.items()}
+            self._tables[tag] = run_concurrently(
+                {t: (lambda t=t, df=df: self._save(f"{tag}/{t}", df)) for t, df in tables.items()})
         return self._tables[tag]
 
     # ------------------------------------------------------------ history refreshes
@@ -199,7 +206,13 @@ class Warehouse:
                 .withColumn("_valid", F.col("_valid").cast("boolean")))
 
     def load_all(self) -> dict[str, DataFrame]:
-        """Build every warehouse table; returns them by name."""
+        """Build every warehouse table, independent ones side by side; returns them by name."""
+        self.staged()
+        self.build("current_export_orders", "date_dimension", "daily_usd_rates", "dim_product")
+        self.build("dim_salesperson", "dim_carrier", "dim_customer", "dim_supplier", "ship_to_spellings")
+        self.table("location_members")
+        self.build("dim_location", "ship_to_keys")
+        self.build("fact_sales", "fact_purchases", "fact_deliveries")
         names = ["date_dimension", "daily_usd_rates", "dim_location", "dim_product", "dim_customer",
                  "dim_salesperson", "dim_supplier", "dim_carrier", "fact_sales", "fact_purchases",
                  "fact_deliveries"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,17 @@ def run_folder(spark: SparkSession) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
+    """Run independent zero-argument callables (each submitting Spark jobs) at once.
+
+    Spark schedules jobs from several threads side by side, so small independent
+    writes share the executors instead of queueing one after another. Results are
+    returned by key; the first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import run_concurrently
 from starloom.sources.schemas import NOT_NULL, RAW_TABLES, raw_schema
 
 
@@ -40,8 +41,8 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, raw_dir: str,
                  tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
-    """Each raw table as a DataFrame under its declared schema."""
-    return {name: read_raw(spark, raw_dir, name) for name in tables}
+    """Each raw table as a DataFrame under its declared schema (footers checked concurrently)."""
+    return run_concurrently({name: (lambda n=name: read_raw(spark, raw_dir, n)) for name in tables})
 
 
 def null_violation(name: str) -> Column:
@@ -112,14 +113,19 @@ def write_staging(spark: SparkSession, raw_dir: str, out_dir: str,
     storage; the validity partition prunes rejected rows at the scan.
     """
     raw = load_staging(spark, raw_dir, tables)
-    for name, df in raw.items():
-        group_copies(df, name).write.mode("overwrite").partitionBy("_valid") \
+
+    def stage(name: str, df: DataFrame):
+        return lambda: group_copies(df, name).write.mode("overwrite").partitionBy("_valid") \
             .parquet(f"{out_dir}/groups/{name}")
+
+    run_concurrently({name: stage(name, df) for name, df in raw.items()})
     groups = {name: spark.read.parquet(f"{out_dir}/groups/{name}")
               .withColumn("_valid", F.col("_valid").cast("boolean")) for name in tables}
-    reduce(DataFrame.unionByName, [rejected_rows(g, n) for n, g in groups.items()]) \
-        .write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/quarantine")
-    reduce(DataFrame.unionByName, [copy_counts(g, n) for n, g in groups.items()]) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    run_concurrently({
+        "quarantine": lambda: reduce(DataFrame.unionByName, [rejected_rows(g, n) for n, g in groups.items()])
+        .write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/quarantine"),
+        "counts": lambda: reduce(DataFrame.unionByName, [copy_counts(g, n) for n, g in groups.items()])
+        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts"),
+    })
     return {name: accepted_rows(g).select(*[F.col(f.name).cast(f.dataType) for f in raw_schema(name).fields])
             for name, g in groups.items()}
