@@ -25,6 +25,50 @@ COUNTRY_CROSSWALK = [
 ]
 
 
+# Row bounds under which reference tables are broadcast; above them a shuffle join is used.
+DAY_TABLE_LIMIT = 200_000          # one row per calendar day: over five centuries
+REFERENCE_TABLE_LIMIT = 1_000_000  # fixed geography and census lists
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows and stops; a table over the bound
+    is returned unchanged and joined by shuffle, so a reference table that outgrows
+    its expected size degrades to a slower plan instead of exhausting memory.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def lookup_keys(df: DataFrame, members: DataFrame, ref_col: str, required: bool) -> DataFrame:
+    """Swap a natural reference for a surrogate key of the current members.
+
+    ``members`` holds ``ref_col`` and the key; required lookups drop unmatched rows
+    (inner join), optional ones leave the key NULL (left join). Members are unique
+    per reference, so rows are never multiplied.
+    """
+    return df.join(members, ref_col, "inner" if required else "left")
+
+
+def convert_currency(df: DataFrame, daily_rates: DataFrame, date_col: str, rate_col: str = "fx_rate",
+                     required: bool = False) -> DataFrame:
+    """Attach the buy rate of ``date_col``'s day as ``rate_col``.
+
+    The rate table has one row per calendar day, so it is broadcast behind a size
+    check; amounts are multiplied by the caller in decimal arithmetic.
+    """
+    rates = bounded_broadcast(
+        daily_rates.select(F.col("rate_date").alias(date_col), F.col("buy_rate").alias(rate_col)), DAY_TABLE_LIMIT)
+    return df.join(rates, date_col, "inner" if required else "left")
+
+
+def attach_child_aggregate(parent: DataFrame, child: DataFrame, key: str, aggs: list[Column]) -> DataFrame:
+    """Aggregate ``child`` per ``key`` and left-join it; no children gives NULL, not 0."""
+    return parent.join(child.groupBy(key).agg(*aggs), key, "left")
+
+
 def crosswalk_frame(spark: SparkSession, pairs=COUNTRY_CROSSWALK) -> DataFrame:
     """The crosswalk as a two-column DataFrame (source label, standard label)."""
     return spark.createDataFrame(pairs, "label string, standard string")

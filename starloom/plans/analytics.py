@@ -28,7 +28,7 @@ def rfm_features(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.max("sale_date").alias("last_purchase"),
         F.count_distinct("order_no").cast("bigint").alias("orders"),
         F.sum("net").cast("decimal(24,2)").alias("value"))
-    latest = local.agg(F.max("sale_date").alias("_latest"))
+    latest = local.agg(F.max("sale_date").alias("_latest"))  # one row
     return (per.join(cust, "customer_key", "left").crossJoin(F.broadcast(latest))
             .select("customer_key", "name",
                     F.when(F.col("party_type") == 2, F.lit("PJ")).otherwise(F.lit("PF")).alias("kind"),
@@ -84,7 +84,7 @@ def segmented_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every clustered customer with its RFM values and segment label."""
     feats = rfm_features(spark, raw_dir)
     clusters = customer_segments(spark, raw_dir)
-    labels = F.broadcast(summarize_segments(feats, clusters).select("cluster", "segment"))
+    labels = F.broadcast(summarize_segments(feats, clusters).select("cluster", "segment"))  # k rows
     return (feats.join(clusters.select("customer_key", "cluster"), "customer_key").join(labels, "cluster")
             .select("customer_key", "name", "kind", "recency_days", "orders", "value", "segment"))
 

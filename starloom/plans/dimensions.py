@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import band_values, clean_name, float_to_decimal, fold_text, mask_identifier
-from starloom.operators.joins import latest_version, preferred_child, standardize_labels
+from starloom.operators.joins import (REFERENCE_TABLE_LIMIT, attach_child_aggregate, bounded_broadcast,
+                                     latest_version, preferred_child, standardize_labels)
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.scd2 import scd2_initial
 
@@ -151,7 +152,8 @@ def dim_supplier(parties: DataFrame, addresses: DataFrame, districts: DataFrame,
                  export_products: DataFrame) -> DataFrame:
     sup = snapshot_rows(parties).where(F.col("party_type") == 3)
     pref = preferred_addresses(addresses).select("party_id", "district_id")
-    cities = F.broadcast(districts.select("district_id", F.col("city_name").alias("city")))
+    cities = bounded_broadcast(districts.select("district_id", F.col("city_name").alias("city")),
+                               REFERENCE_TABLE_LIMIT)
     local = (sup.join(pref, "party_id", "left").join(cities, "district_id", "left")
              .select(F.lit(LOCAL).alias("source"), F.col("party_id").cast("string").alias("source_key"),
                      clean_name("name").alias("name"), "city", F.lit(HOME_COUNTRY).alias("country")))
@@ -174,10 +176,9 @@ def census_by_name(census: DataFrame) -> DataFrame:
 
 def district_locations(districts: DataFrame, addresses: DataFrame, census: DataFrame) -> DataFrame:
     """One row per LOCAL district with hierarchy, lowest postcode and census data."""
-    postcodes = addresses.groupBy("district_id").agg(F.min("postcode").alias("postcode"))
-    cen = census_by_name(census)
-    return (districts.join(postcodes, "district_id", "left")
-            .join(F.broadcast(cen), ["city_name", "state_code"], "left")
+    cen = bounded_broadcast(census_by_name(census), REFERENCE_TABLE_LIMIT)
+    return (attach_child_aggregate(districts, addresses, "district_id", [F.min("postcode").alias("postcode")])
+            .join(cen, ["city_name", "state_code"], "left")
             .select(F.col("state_id").cast("bigint").alias("state_id"), F.col("city_id").cast("bigint"),
                     F.col("district_id").cast("bigint"), "state_name", "state_code",
                     F.col("city_name").alias("city"), "city_zone", F.col("district_name").alias("district"),
@@ -221,7 +222,8 @@ def destination_locations(spellings: DataFrame, districts: DataFrame, census: Da
            .groupBy("state_code", "city_fold")
            .agg(F.min_by(F.struct("census_code", "population", "ref_year"), F.col("census_code")).alias("c"))
            .select(F.col("state_code").alias("region"), "city_fold", F.lit(HOME_COUNTRY).alias("country"), "c"))
-    joined = groups.join(F.broadcast(cities), keys, "left").join(F.broadcast(cen), keys, "left")
+    joined = (groups.join(bounded_broadcast(cities, REFERENCE_TABLE_LIMIT), keys, "left")
+              .join(bounded_broadcast(cen, REFERENCE_TABLE_LIMIT), keys, "left"))
     return joined.select(
         F.col("l.state_id").cast("bigint").alias("state_id"), F.col("l.city_id").cast("bigint").alias("city_id"),
         F.lit(None).cast("bigint").alias("district_id"), F.col("l.state_name").alias("state_name"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import float_to_decimal, lead_time_days, line_measures, round_money
+from starloom.operators.joins import attach_child_aggregate, convert_currency, lookup_keys
 from starloom.plans.dimensions import EXPORT, LOCAL, preferred_addresses
 
 SALES_COLUMNS = ["source", "order_no", "line_ref", "currency", "fx_rate", "sale_date", "second_date",
@@ -58,13 +59,11 @@ def local_sales_lines(lines: DataFrame, orders: DataFrame, addresses: DataFrame,
     homes = (preferred_addresses(addresses).select("party_id", "district_id")
              .join(districts, "district_id", "left")
              .select(F.col("party_id").cast("string").alias("customer_ref"), "location_key"))
-    headers = (orders.select("sale_id", F.col("party_id").cast("string").alias("customer_ref"), "sale_date",
-                             "invoice_date", F.lit(True).alias("_has_order"))
-               .join(customers, "customer_ref", "left")
-               .join(homes, "customer_ref", "left"))
-    x = (lines.withColumn("product_ref", F.col("product_id").cast("string"))
-         .join(headers, "sale_id", "left")
-         .join(products, "product_ref", "left"))
+    headers = orders.select("sale_id", F.col("party_id").cast("string").alias("customer_ref"), "sale_date",
+                            "invoice_date", F.lit(True).alias("_has_order"))
+    headers = lookup_keys(lookup_keys(headers, customers, "customer_ref", False), homes, "customer_ref", False)
+    x = lookup_keys(lines.withColumn("product_ref", F.col("product_id").cast("string"))
+                    .join(headers, "sale_id", "left"), products, "product_ref", False)
     measures = line_measures("quantity", "unit_price", F.lit(0).cast("decimal(5,4)"))
     return x.select(
         F.lit(LOCAL).alias("source"), F.col("sale_id").cast("string").alias("order_no"),
@@ -90,23 +89,20 @@ def export_sales_lines(lines: DataFrame, current_orders: DataFrame, rates: DataF
 
     Rate, customer, salesperson and ship-to lookups run on the current order headers.
     """
-    day_rate = F.broadcast(rates.select(F.col("rate_date").alias("order_date"), F.col("buy_rate").alias("fx_rate")))
     customers = current_members(dim_customer, EXPORT, "customer_key", "customer_ref")
     products = current_members(dim_product, EXPORT, "product_key", "product_ref")
     people = dim_salesperson.select(F.col("source_key").alias("salesperson_ref"), "salesperson_key")
-    headers = (current_orders.select(
-                   "order_id", "order_date", "shipped_date",
-                   F.col("customer.customer_code").alias("customer_ref"),
-                   F.col("salesperson.employee_id").cast("string").alias("salesperson_ref"),
-                   "ship_country", F.coalesce(F.col("ship_region"), F.lit("")).alias("region"), "ship_city",
-                   F.lit(True).alias("_has_order"))
-               .join(day_rate, "order_date", "left")
-               .join(customers, "customer_ref", "left")
-               .join(people, "salesperson_ref", "left")
-               .join(spelling_keys, ["ship_country", "region", "ship_city"], "left"))
-    x = (lines.withColumn("product_ref", F.col("product_id").cast("string"))
-         .join(headers, "order_id", "left")
-         .join(products, "product_ref", "left"))
+    headers = current_orders.select(
+        "order_id", "order_date", "shipped_date",
+        F.col("customer.customer_code").alias("customer_ref"),
+        F.col("salesperson.employee_id").cast("string").alias("salesperson_ref"),
+        "ship_country", F.coalesce(F.col("ship_region"), F.lit("")).alias("region"), "ship_city",
+        F.lit(True).alias("_has_order"))
+    headers = convert_currency(headers, rates, "order_date")
+    headers = lookup_keys(lookup_keys(headers, customers, "customer_ref", False), people, "salesperson_ref", False)
+    headers = headers.join(spelling_keys, ["ship_country", "region", "ship_city"], "left")
+    x = lookup_keys(lines.withColumn("product_ref", F.col("product_id").cast("string"))
+                    .join(headers, "order_id", "left"), products, "product_ref", False)
     unit = round_money(float_to_decimal("unit_price", 2) * F.col("fx_rate"), 2, 12)
     pct = float_to_decimal("discount", 4, 5)
     measures = line_measures("quantity", unit, pct)
@@ -138,7 +134,8 @@ def purchase_lines(purchases: DataFrame, dim_product: DataFrame, dim_supplier: D
                       F.col("l.line_id").alias("line_id"),
                       F.col("l.product_id").cast("string").alias("product_ref"),
                       F.col("l.quantity").alias("quantity"), F.col("l.unit_cost").alias("unit_cost"))
-         .join(products, "product_ref", "left").join(suppliers, "supplier_ref", "left"))
+         .transform(lambda d: lookup_keys(d, products, "product_ref", False))
+         .transform(lambda d: lookup_keys(d, suppliers, "supplier_ref", False)))
     gross = round_money(F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost"))
     return x.select(
         F.col("purchase_id").cast("string").alias("purchase_no"), F.col("line_id").cast("string").alias("line_ref"),
@@ -154,8 +151,6 @@ def purchase_lines(purchases: DataFrame, dim_product: DataFrame, dim_supplier: D
 def delivery_orders(current_orders: DataFrame, lines: DataFrame, rates: DataFrame, dim_customer: DataFrame,
                     dim_carrier: DataFrame, spelling_keys: DataFrame) -> DataFrame:
     """One row per current export order with converted freight and line count."""
-    counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
-    day_rate = F.broadcast(rates.select(F.col("rate_date").alias("order_date"), "buy_rate"))
     customers = current_members(dim_customer, EXPORT, "customer_key", "customer_ref")
     carriers = dim_carrier.select(F.col("source_key").alias("carrier_ref"), "carrier_key")
     x = (current_orders.select(
@@ -163,10 +158,11 @@ def delivery_orders(current_orders: DataFrame, lines: DataFrame, rates: DataFram
             F.col("customer.customer_code").alias("customer_ref"),
             F.col("shipper.shipper_id").cast("string").alias("carrier_ref"),
             "ship_country", F.coalesce(F.col("ship_region"), F.lit("")).alias("region"), "ship_city")
-         .join(day_rate, "order_date", "left")
-         .join(counts, "order_id", "left")
-         .join(customers, "customer_ref", "left")
-         .join(carriers, "carrier_ref", "left")
+         .transform(lambda d: convert_currency(d, rates, "order_date", "buy_rate"))
+         .transform(lambda d: attach_child_aggregate(d, lines, "order_id",
+                                                     [F.count(F.lit(1)).cast("int").alias("line_count")]))
+         .transform(lambda d: lookup_keys(d, customers, "customer_ref", False))
+         .transform(lambda d: lookup_keys(d, carriers, "carrier_ref", False))
          .join(spelling_keys, ["ship_country", "region", "ship_city"], "left"))
     freight = round_money(float_to_decimal("freight", 2) * F.col("buy_rate"))
     return x.select(

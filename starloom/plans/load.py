@@ -113,7 +113,7 @@ def logistics_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     counts = count_rows(tables, "table_name", "rows")
     names = spark.createDataFrame([(t, ",".join(sorted(df.columns))) for t, df in tables.items()],
                                   "table_name string, column_names string")
-    return counts.join(F.broadcast(names), "table_name")
+    return counts.join(F.broadcast(names), "table_name")  # one row per mart table
 
 
 def warehouse_full_load(spark: SparkSession, raw_dir: str) -> DataFrame:

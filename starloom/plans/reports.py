@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import rounded_mean, rounded_ratio
 from starloom.operators.calendar import MONTH_NAMES
-from starloom.operators.joins import count_rows
+from starloom.operators.joins import DAY_TABLE_LIMIT, bounded_broadcast, count_rows
 from starloom.operators.quality import _count_if
 from starloom.operators.scd2 import rows_as_of, version_history
 from starloom.plans.warehouse import open_warehouse
@@ -131,7 +131,8 @@ def approx_order_value_quantiles(spark: SparkSession, raw_dir: str, accuracy: in
 def _local_days(wh) -> DataFrame:
     dates = wh.table("date_dimension").select(F.col("date").alias("sale_date"), "weekday", "weekday_name",
                                               "is_holiday", "is_optional_day")
-    return wh.table("fact_sales").where(F.col("source") == "LOCAL").join(F.broadcast(dates), "sale_date")
+    return wh.table("fact_sales").where(F.col("source") == "LOCAL").join(
+        bounded_broadcast(dates, DAY_TABLE_LIMIT), "sale_date")
 
 
 def _per_day(df: DataFrame, keys: list) -> DataFrame:
@@ -300,7 +301,7 @@ def orders_lost_in_load(spark: SparkSession, raw_dir: str) -> DataFrame:
                      F.col("party_id").cast("string").alias("cref"), F.lit(True).alias("_rate")))
     e_lines = s["export_order_lines"].groupBy("order_id").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     export = (wh.current_export_orders().join(e_lines, "order_id")
-              .join(F.broadcast(rates), "order_date", "left")
+              .join(bounded_broadcast(rates, DAY_TABLE_LIMIT), "order_date", "left")
               .select(F.lit("EXPORT").alias("source"), F.col("order_id").cast("string").alias("order_no"),
                       "order_date", "lines", F.col("customer.customer_code").alias("cref"), "_rate"))
     lost = (local.unionByName(export).join(sales, ["source", "order_no"], "left_anti")
