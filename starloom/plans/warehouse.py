@@ -20,7 +20,9 @@ from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans import marts as mart_plans
 from starloom.operators.scd2 import scd2_apply
+from starloom.plans.dictionary import COLUMN_COMMENTS
 from starloom.session import run_concurrently, run_folder
+from starloom.sources.files import write_table
 from starloom.sources.quotes import daily_rates
 from starloom.sources.staging import write_staging
 
@@ -49,10 +51,7 @@ class Warehouse:
         return f"{self.out_dir}/{name}"
 
     def _save(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        w = df.write.mode("overwrite")
-        if partition:
-            w = w.partitionBy(partition)
-        w.parquet(self.path(name))
+        write_table(df, self.path(name), COLUMN_COMMENTS, [partition] if partition else None)
         return self.spark.read.parquet(self.path(name))
 
     # ------------------------------------------------------------ staging layer
@@ -129,7 +128,7 @@ class Warehouse:
         date_col, part = FACT_PARTITION[name]
         out = (annotated.withColumn("kept", F.col("drop_reason").isNull())
                .withColumn(part, F.year(date_col)))
-        out.write.mode("overwrite").partitionBy("kept", part).parquet(self.path(f"{name}_load"))
+        write_table(out, self.path(f"{name}_load"), COLUMN_COMMENTS, ["kept", part])
         self._tables[f"{name}_drops"] = (
             self.spark.read.parquet(self.path(f"{name}_load"))
             .where(F.col("kept").cast("string") == "false").groupBy("drop_reason").agg(F.count(F.lit(1)).alias("lines")))

@@ -3,9 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
+    """Attach column comments as schema metadata; other columns are unchanged."""
+    return df.select(*[F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c)
+                       for c in df.columns])
+
+
+def write_table(df: DataFrame, path: str, comments: dict[str, str] | None = None,
+                partition_by: list[str] | None = None) -> None:
+    """Idempotent full refresh of a warehouse or mart table, with its column comments.
+
+    The folder is overwritten as a whole; facts pass ``partition_by`` (their year) so
+    that queries on a period read only its partitions.
+    """
+    out = with_comments(df, comments) if comments else df
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";") -> DataFrame:
     """UTF-8 delimited text with a header, columns bound by position to ``schema``.
 
