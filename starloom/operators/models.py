@@ -13,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import run_concurrently
+
 
 def standardize_features(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
     """z = (x - mean) / population deviation; a constant column gives 0.
@@ -32,16 +34,22 @@ def kmeans_best_of(df: DataFrame, cols: list[str], k: int = 3, restarts: int = 1
     """Euclidean k-means, best of ``restarts`` seeded starts by within-cluster sum of squares.
 
     Each start runs to convergence (tolerance 0, so it stops at a fixed point where
-    no centroid moves). Returns the best model and ``df`` with a ``cluster`` column.
+    no centroid moves); the starts are independent and run side by side, and ties in
+    cost go to the lowest seed. Returns the best model and ``df`` with a ``cluster``
+    column.
     """
     features = VectorAssembler(inputCols=cols, outputCol="_features").transform(df).cache()
+
+    def start(i: int):
+        return lambda: KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_features",
+                              predictionCol="cluster", distanceMeasure="euclidean").fit(features)
+
+    fitted = run_concurrently({i: start(i) for i in range(restarts)}, workers=4)
     best, best_cost = None, None
     for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                       predictionCol="cluster", distanceMeasure="euclidean").fit(features)
-        cost = model.summary.trainingCost
+        cost = fitted[i].summary.trainingCost
         if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+            best, best_cost = fitted[i], cost
     out = best.transform(features).drop("_features").withColumn("cluster", F.col("cluster").cast("int"))
     features.unpersist()
     return best, out

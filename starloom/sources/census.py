@@ -39,3 +39,15 @@ def flatten_municipalities(city_lists: DataFrame, population_docs: DataFrame,
         F.col("e.value").cast("int").alias("population"), F.col("e.key").cast("smallint").alias("ref_year"))
     missing = want.join(cities.select("city_name", "state_code"), ["city_name", "state_code"], "left_anti")
     return found, missing
+
+
+def census_from_payloads(city_lists: DataFrame, population_docs: DataFrame, wanted: DataFrame,
+                         report_dir: str) -> DataFrame:
+    """Flatten the payloads and write the wanted cities absent from them to ``report_dir``.
+
+    Returns the found cities; the error report lists each missing (city_name,
+    state_code) so the feed can be corrected.
+    """
+    found, missing = flatten_municipalities(city_lists, population_docs, wanted)
+    missing.write.mode("overwrite").parquet(f"{report_dir}/missing_cities")
+    return found
