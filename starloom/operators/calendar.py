@@ -61,15 +61,14 @@ def easter_sunday(year: Column) -> Column:
     return F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
 
 
-def date_dimension(spark: SparkSession, start: dt.date, end: dt.date,
-                   fixed=FIXED_HOLIDAYS, movable=MOVABLE_DAYS,
-                   month_names=MONTH_NAMES, weekday_names=WEEKDAY_NAMES) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, with holiday flags."""
+def calendar_days(spark: SparkSession, start: dt.date, end: dt.date,
+                  month_names=MONTH_NAMES, weekday_names=WEEKDAY_NAMES) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, with its calendar attributes."""
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
     y, m, d = F.year("date"), F.month("date"), F.dayofmonth("date")
     wd = F.dayofweek("date")
-    out = days.select(
+    return days.select(
         date_key("date").alias("date_key"),
         F.col("date"),
         y.alias("year"),
@@ -81,26 +80,51 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date,
         wd.alias("weekday"),
         F.element_at(F.array(*[F.lit(n) for n in weekday_names]), wd).alias("weekday_name"),
         wd.isin(1, 7).alias("is_weekend"),
+        F.lit(False).alias("is_holiday"),
+        F.lit(False).alias("is_optional_day"),
+        F.lit(None).cast("string").alias("holiday_name"),
     )
-    fixed_name = None
-    for month, day, name, from_year in fixed:
+
+
+def fixed_holidays(calendar: DataFrame, rules=FIXED_HOLIDAYS) -> DataFrame:
+    """Flag and name the fixed-date legal holidays, each from its first observed year."""
+    name = None
+    for month, day, label, from_year in rules:
         cond = (F.col("month") == month) & (F.col("day") == day)
         if from_year is not None:
             cond = cond & (F.col("year") >= from_year)
-        fixed_name = F.when(cond, F.lit(name)) if fixed_name is None else fixed_name.when(cond, F.lit(name))
-    name = fixed_name if fixed_name is not None else F.lit(None).cast("string")
-    holiday = name.isNotNull()
-    optional = F.lit(False)
+        name = F.when(cond, F.lit(label)) if name is None else name.when(cond, F.lit(label))
+    if name is None:
+        return calendar
+    return calendar.withColumns({
+        "is_holiday": F.col("is_holiday") | name.isNotNull(),
+        "holiday_name": F.coalesce(name, F.col("holiday_name")),
+    })
+
+
+def movable_holidays(calendar: DataFrame, rules=MOVABLE_DAYS) -> DataFrame:
+    """Flag Easter-relative days: legal holidays or optional days off.
+
+    Rules apply in order; a later rule overwrites the name, while flags accumulate.
+    """
     easter = easter_sunday(F.col("year"))
-    for offset, label, legal in movable:
+    out = calendar
+    for offset, label, legal in rules:
         hit = F.col("date") == F.date_add(easter, offset)
-        name = F.when(hit, F.lit(label)).otherwise(name)
-        if legal:
-            holiday = holiday | hit
-        else:
-            optional = optional | hit
-    return out.select("*", holiday.alias("is_holiday"), optional.alias("is_optional_day"),
-                      name.cast("string").alias("holiday_name"))
+        flag = "is_holiday" if legal else "is_optional_day"
+        out = out.withColumns({
+            flag: F.col(flag) | hit,
+            "holiday_name": F.when(hit, F.lit(label)).otherwise(F.col("holiday_name")),
+        })
+    return out
+
+
+def date_dimension(spark: SparkSession, start: dt.date, end: dt.date,
+                   fixed=FIXED_HOLIDAYS, movable=MOVABLE_DAYS,
+                   month_names=MONTH_NAMES, weekday_names=WEEKDAY_NAMES) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, with holiday flags."""
+    days = calendar_days(spark, start, end, month_names, weekday_names)
+    return movable_holidays(fixed_holidays(days, fixed), movable)
 
 
 def calendar_span(*date_columns: tuple[DataFrame, list[str]]) -> tuple[dt.date, dt.date]:

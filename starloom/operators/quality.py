@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _count_if(cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
-
-
 def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose key is entirely NULL or shared with another row (NULL equal to NULL)."""
     all_null = reduce(lambda a, b: a & b, [F.col(k).isNull() for k in key])
@@ -30,15 +26,15 @@ def not_null_violations(df: DataFrame, columns: list[str]) -> DataFrame:
     if not columns:
         return df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("violations"))
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-    return df.agg(_count_if(any_null).alias("violations"))
+    return df.agg(F.count_if(any_null).alias("violations"))
 
 
 def history_violations(df: DataFrame, natural_key: list[str]) -> dict[str, DataFrame]:
     """Type-2 rules: rows neither current nor ended, keys with two current rows,
     and rows repeating a (natural key, version)."""
-    open_end = df.agg(_count_if(~F.col("is_current") & F.col("valid_to").isNull()).alias("violations"))
+    open_end = df.agg(F.count_if(~F.col("is_current") & F.col("valid_to").isNull()).alias("violations"))
     one_current = (df.where(F.col("is_current")).groupBy(*natural_key).agg(F.count(F.lit(1)).alias("_n"))
-                   .agg(_count_if(F.col("_n") > 1).alias("violations")))
+                   .agg(F.count_if(F.col("_n") > 1).alias("violations")))
     version = (df.groupBy(*natural_key, "version").agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)), F.lit(0))
                     .cast("bigint").alias("violations")))
@@ -66,7 +62,7 @@ def check_constraints(tables: dict[str, DataFrame], rules: dict[str, dict]) -> D
 
 def find_orphans(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, label: str) -> DataFrame:
     """NULL keys and non-NULL keys that match no dimension row, for one foreign key."""
-    nulls = fact.agg(_count_if(F.col(fact_key).isNull()).alias("null_keys"))
+    nulls = fact.agg(F.count_if(F.col(fact_key).isNull()).alias("null_keys"))
     targets = dim.select(F.col(dim_key).alias(fact_key)).distinct()
     dangling = (fact.where(F.col(fact_key).isNotNull()).select(fact_key)
                 .join(targets, fact_key, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("dangling_keys")))
@@ -77,13 +73,13 @@ def audit_scd2(dim: DataFrame, label: str) -> DataFrame:
     """Per source: keys, keys with exactly one / no current row, and end-date checks."""
     per_key = dim.groupBy("source", "source_key").agg(
         F.sum(F.col("is_current").cast("int")).alias("_cur"),
-        _count_if(F.col("is_current") & F.col("valid_to").isNotNull()).alias("_cwe"),
-        _count_if(~F.col("is_current") & F.col("valid_to").isNull()).alias("_cne"),
-        _count_if(~F.col("is_current")).alias("_hist"))
+        F.count_if(F.col("is_current") & F.col("valid_to").isNotNull()).alias("_cwe"),
+        F.count_if(~F.col("is_current") & F.col("valid_to").isNull()).alias("_cne"),
+        F.count_if(~F.col("is_current")).alias("_hist"))
     return per_key.groupBy("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("keys"),
-        _count_if(F.col("_cur") == 1).alias("one_current"),
-        _count_if(F.col("_cur") == 0).alias("no_current"),
+        F.count_if(F.col("_cur") == 1).alias("one_current"),
+        F.count_if(F.col("_cur") == 0).alias("no_current"),
         F.sum("_cwe").cast("bigint").alias("current_with_end"),
         F.sum("_cne").cast("bigint").alias("closed_without_end"),
         F.sum("_hist").cast("bigint").alias("historical"),
@@ -98,7 +94,7 @@ def audit_conformance(a: DataFrame, b: DataFrame, key: str, columns: list[str])
     differs = reduce(lambda x, y: x | y, [~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")) for c in cols],
                      F.lit(False))
     return left.join(right, key, "inner").agg(
-        F.count(F.lit(1)).cast("bigint").alias("shared"), _count_if(differs).alias("differing"))
+        F.count(F.lit(1)).cast("bigint").alias("shared"), F.count_if(differs).alias("differing"))
 
 
 def find_unused_members(dim: DataFrame, fact: DataFrame, dim_key: str, fact_keys: list[str]) -> DataFrame:
@@ -109,3 +105,56 @@ def find_unused_members(dim: DataFrame, fact: DataFrame, dim_key: str, fact_keys
     unused = dim.select(dim_key).join(used, dim_key, "left_anti").agg(
         F.count(F.lit(1)).cast("bigint").alias("unused"))
     return members.crossJoin(unused)
+
+
+def reconcile_counts(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
+    """Row counts side by side: (check, source_rows, target_rows, difference) per pair."""
+    parts = []
+    for check, src, tgt in pairs:
+        s = src.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
+        t = tgt.agg(F.count(F.lit(1)).cast("bigint").alias("target_rows"))
+        parts.append(s.crossJoin(t).select(F.lit(check).alias("check"), "source_rows", "target_rows"))
+    return reduce(DataFrame.unionByName, parts).withColumn("difference", F.col("source_rows") - F.col("target_rows"))
+
+
+def audit_measures(sales: DataFrame) -> DataFrame:
+    """Measure identities of a sales fact and informational counts, in one aggregate."""
+    expected_gross = F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"), 2)
+    return sales.agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(F.col("gross") != expected_gross).alias("gross_errors"),
+        F.count_if(F.col("net") != F.col("gross") - F.col("discount")).alias("net_errors"),
+        F.count_if((F.col("gross") < 0) | (F.col("net") < 0)).alias("negative_amounts"),
+        F.count_if((F.col("source") == "LOCAL") & F.col("location_key").isNull()).alias("local_without_location"),
+        F.count_if((F.col("source") == "EXPORT") & F.col("location_key").isNull()).alias("export_without_location"),
+        F.count_if((F.col("source") == "EXPORT") & F.col("second_date").isNull()).alias("export_unshipped"))
+
+
+def audit_currency(sales: DataFrame) -> DataFrame:
+    """Per source and currency: lines, lines without rate, rate range (4 places), net total."""
+    return sales.groupBy("source", "currency").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(F.col("fx_rate").isNull()).alias("lines_without_rate"),
+        F.round(F.min("fx_rate"), 4).cast("decimal(12,4)").alias("min_rate"),
+        F.round(F.max("fx_rate"), 4).cast("decimal(12,4)").alias("max_rate"),
+        F.sum("net").cast("decimal(24,2)").alias("net_total"))
+
+
+def audit_enrichment(locations: DataFrame, scope: Column, kind: Column, cols: list[str]) -> DataFrame:
+    """Among rows in ``scope``, per ``kind``: rows and how many have each of ``cols``."""
+    return locations.where(scope).groupBy(kind.alias("kind")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("locations"),
+        *[F.count(c).cast("bigint").alias(f"with_{c}") for c in cols])
+
+
+def audit_sensitive_columns(spark, tables: dict[str, DataFrame], denied: list[str]) -> DataFrame:
+    """Per named table, how many denied column names its schema holds (exact names)."""
+    rows = [(name, sum(1 for c in df.columns if c in denied)) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "mart string, denied_present int")
+
+
+def audit_versions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per named type-2 table: member rows and historical (non-current) rows."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("members"),
+               F.count_if(~F.col("is_current")).alias("historical")) for name, df in tables.items()])

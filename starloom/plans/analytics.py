@@ -80,13 +80,18 @@ def segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return summarize_segments(rfm_features(spark, raw_dir), customer_segments(spark, raw_dir))
 
 
+def label_customers(features: DataFrame, clusters: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each clustered customer with its RFM values and its segment's label."""
+    labels = F.broadcast(summary.select("cluster", "segment"))  # one row per segment
+    return (features.join(clusters.select("customer_key", "cluster"), "customer_key").join(labels, "cluster")
+            .select("customer_key", "name", "kind", "recency_days", "orders", "value", "segment"))
+
+
 def segmented_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every clustered customer with its RFM values and segment label."""
     feats = rfm_features(spark, raw_dir)
     clusters = customer_segments(spark, raw_dir)
-    labels = F.broadcast(summarize_segments(feats, clusters).select("cluster", "segment"))  # k rows
-    return (feats.join(clusters.select("customer_key", "cluster"), "customer_key").join(labels, "cluster")
-            .select("customer_key", "name", "kind", "recency_days", "orders", "value", "segment"))
+    return label_customers(feats, clusters, summarize_segments(feats, clusters))
 
 
 def _local_series(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -102,45 +102,17 @@ def reconciliation_pairs(spark: SparkSession, raw_dir: str) -> list[tuple[str, D
 
 def row_count_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Source rows beside warehouse (and mart) rows per loaded table; differences show losses."""
-    parts = []
-    for check, src, tgt in reconciliation_pairs(spark, raw_dir):
-        s = src.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
-        t = tgt.agg(F.count(F.lit(1)).cast("bigint").alias("target_rows"))
-        parts.append(s.crossJoin(t).select(F.lit(check).alias("check"), "source_rows", "target_rows"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("difference", F.col("source_rows") - F.col("target_rows"))
-
-
-def sales_measures(sales: DataFrame) -> DataFrame:
-    c = quality._count_if
-    expected_gross = F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"), 2)
-    return sales.agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        c(F.col("gross") != expected_gross).alias("gross_errors"),
-        c(F.col("net") != F.col("gross") - F.col("discount")).alias("net_errors"),
-        c((F.col("gross") < 0) | (F.col("net") < 0)).alias("negative_amounts"),
-        c((F.col("source") == "LOCAL") & F.col("location_key").isNull()).alias("local_without_location"),
-        c((F.col("source") == "EXPORT") & F.col("location_key").isNull()).alias("export_without_location"),
-        c((F.col("source") == "EXPORT") & F.col("second_date").isNull()).alias("export_unshipped"))
+    return quality.reconcile_counts(reconciliation_pairs(spark, raw_dir))
 
 
 def sales_measure_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Measure identities of the sales fact (errors 0 on a correct load) and informational counts."""
-    return sales_measures(open_warehouse(spark, raw_dir).table("fact_sales"))
-
-
-def currency_summary(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("source", "currency").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        quality._count_if(F.col("fx_rate").isNull()).alias("lines_without_rate"),
-        F.round(F.min("fx_rate"), 4).cast("decimal(12,4)").alias("min_rate"),
-        F.round(F.max("fx_rate"), 4).cast("decimal(12,4)").alias("max_rate"),
-        F.sum("net").cast("decimal(24,2)").alias("net_total"))
+    return quality.audit_measures(open_warehouse(spark, raw_dir).table("fact_sales"))
 
 
 def currency_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Conversion applied in the sales fact per source and original currency."""
-    return currency_summary(open_warehouse(spark, raw_dir).table("fact_sales"))
+    return quality.audit_currency(open_warehouse(spark, raw_dir).table("fact_sales"))
 
 
 def orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -175,12 +147,9 @@ def scd2_integrity_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def census_enrichment_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Brazilian locations with a census code and a population, for districts and destinations."""
-    loc = open_warehouse(spark, raw_dir).table("dim_location").where(F.col("country") == "Brasil")
     kind = F.when(F.col("district_id").isNotNull(), F.lit("district")).otherwise(F.lit("destination"))
-    return loc.groupBy(kind.alias("kind")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("locations"),
-        F.count("census_code").cast("bigint").alias("with_census_code"),
-        F.count("population").cast("bigint").alias("with_population"))
+    return quality.audit_enrichment(open_warehouse(spark, raw_dir).table("dim_location"),
+                                    F.col("country") == "Brasil", kind, ["census_code", "population"])
 
 
 def mart_conformance_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -222,18 +191,14 @@ def unused_mart_members(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sensitive_column_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Personal-data columns present in each mart's customer table (sales 5, logistics 0)."""
     wh = open_warehouse(spark, raw_dir)
-    rows = [(m, sum(1 for c in wh.mart(m)["dim_customer"].columns if c in CUSTOMER_DENIED))
-            for m in ("sales", "logistics")]
-    return spark.createDataFrame(rows, "mart string, denied_present int")
+    return quality.audit_sensitive_columns(
+        spark, {m: wh.mart(m)["dim_customer"] for m in ("sales", "logistics")}, CUSTOMER_DENIED)
 
 
 def dimension_version_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Members and historical versions in the sales mart rebuilt after the history refreshes."""
     tables = open_warehouse(spark, raw_dir).mart("sales", after_history=True)
-    return reduce(DataFrame.unionByName, [
-        tables[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("members"),
-                      quality._count_if(~F.col("is_current")).alias("historical"))
-        for t in ("dim_product", "dim_customer")])
+    return quality.audit_versions({t: tables[t] for t in ("dim_product", "dim_customer")})
 
 
 def _metric(df: DataFrame, subject: str, metrics: dict[str, F.Column]) -> DataFrame:
@@ -247,7 +212,7 @@ def load_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Post-load summary as (subject, metric, value) text rows."""
     wh = open_warehouse(spark, raw_dir)
     t = wh.load_all()
-    c = quality._count_if
+    c = F.count_if
     n = F.count(F.lit(1))
     parts = [
         _metric(t["date_dimension"], "calendar", {
@@ -282,7 +247,7 @@ def duplicate_profile(df: DataFrame, name: str) -> DataFrame:
     totals = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
     shared = (groups.groupBy(first).agg(F.count(F.lit(1)).alias("_k"))
-              .agg(quality._count_if(F.col("_k") > 1).alias("shared_keys")))
+              .agg(F.count_if(F.col("_k") > 1).alias("shared_keys")))
     return totals.crossJoin(shared).select(
         F.lit(name).alias("table_name"), "rows", "distinct_rows",
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "shared_keys")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import rounded_mean, rounded_ratio
 from starloom.operators.calendar import MONTH_NAMES
 from starloom.operators.joins import DAY_TABLE_LIMIT, bounded_broadcast, count_rows
-from starloom.operators.quality import _count_if
 from starloom.operators.scd2 import rows_as_of, version_history
 from starloom.plans.warehouse import open_warehouse
 
@@ -283,7 +282,7 @@ def late_arrivals(spark: SparkSession, raw_dir: str, late_days: int = 3) -> Data
     export = first.select(F.lit("EXPORT").alias("source"), "d", "ingested_at")
     x = local.unionByName(export).withColumn("delay", F.datediff(F.to_date("ingested_at"), F.col("d")))
     return x.groupBy("source", _period(F.col("d")).alias("year_month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"), _count_if(F.col("delay") >= late_days).alias("late_orders"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"), F.count_if(F.col("delay") >= late_days).alias("late_orders"),
         F.max("delay").cast("int").alias("max_delay_days"))
 
 

@@ -45,5 +45,5 @@ def test_measure_audit_catches_bad_rows(spark):
         ("LOCAL", 2, Decimal("1.50"), Decimal("3.10"), Decimal("0.00"), Decimal("3.00"), 1, None)],
         "source string, quantity int, unit_price decimal(12,2), gross decimal(14,2), discount decimal(14,2), "
         "net decimal(14,2), location_key long, second_date date")
-    r = audits.sales_measures(sales).first()
+    r = quality.audit_measures(sales).first()
     assert (r.lines, r.gross_errors, r.net_errors, r.local_without_location) == (2, 1, 1, 1)
