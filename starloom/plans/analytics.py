@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.models import fit_trend, forecast, kmeans_best_of, monthly_series, standardize_features
 from starloom.plans.warehouse import open_warehouse
+from starloom.session import session_key
 
 # Segment labels, from the highest mean customer value to the lowest.
 SEGMENT_LABELS = ["A - alto valor", "B - intermediario", "C - baixo valor"]
@@ -44,13 +45,13 @@ def rfm_zscores(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 class _Segments:
     """Per-session memo of the fitted clustering, so dependent reports reuse one fit."""
-    cache: dict[tuple[int, str], DataFrame] = {}
+    cache: dict[tuple[str, int, str], DataFrame] = {}
 
 
 def customer_segments(spark: SparkSession, raw_dir: str, k: int = 3, restarts: int = 10,
                       seed: int = 42) -> DataFrame:
     """Three k-means segments of the RFM z-scores, best of ten seeded starts."""
-    key = (id(spark), raw_dir)
+    key = (*session_key(spark), raw_dir)
     if key not in _Segments.cache:
         wh = open_warehouse(spark, raw_dir)
         model, clustered = kmeans_best_of(rfm_zscores(spark, raw_dir), ["z_recency", "z_orders", "z_value"],

@@ -21,12 +21,12 @@ from starloom.plans import facts
 from starloom.plans import marts as mart_plans
 from starloom.operators.scd2 import scd2_apply
 from starloom.plans.dictionary import COLUMN_COMMENTS
-from starloom.session import run_concurrently, run_folder
+from starloom.session import run_concurrently, run_folder, session_key
 from starloom.sources.files import write_table
 from starloom.sources.quotes import daily_rates
 from starloom.sources.staging import write_staging
 
-_OPEN: dict[tuple[int, str], "Warehouse"] = {}
+_OPEN: dict[tuple[str, int, str], "Warehouse"] = {}
 _LOCK = threading.Lock()
 
 FACT_PARTITION = {"fact_sales": ("sale_date", "sale_year"),
@@ -224,7 +224,7 @@ def open_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     Within one session every job reuses the tables already built; a new session
     starts a new run folder and loads again.
     """
-    key = (id(spark), raw_dir.rstrip("/"))
+    key = (*session_key(spark), raw_dir.rstrip("/"))
     with _LOCK:
         if key not in _OPEN:
             name = raw_dir.rstrip("/").replace("/", "_").replace(":", "_").strip("_")

@@ -16,8 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
-_RUN_IDS: dict[int, str] = {}
-_LOCAL_ROOTS: dict[int, str] = {}
+_RUN_IDS: dict[tuple[str, int], str] = {}
+_LOCAL_ROOTS: dict[tuple[str, int], str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "starloom",
@@ -42,6 +42,11 @@ def build_session(master: str = "local[*]", app_name: str = "starloom",
     return spark
 
 
+def session_key(spark: SparkSession) -> tuple[str, int]:
+    """Identifies one live session: its application id and the session object."""
+    return spark.sparkContext.applicationId, id(spark)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -50,13 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset value is an error, because a machine-local folder would not
     survive the loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(spark))
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(session_key(spark))
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse jobs")
         root = tempfile.mkdtemp(prefix="starloom-")
-        _LOCAL_ROOTS[id(spark)] = root
+        _LOCAL_ROOTS[session_key(spark)] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -64,7 +69,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession) -> str:
     """A folder unique to this session's lifetime under the checkpoint root."""
-    key = id(spark)
+    key = session_key(spark)
     if key not in _RUN_IDS:
         _RUN_IDS[key] = "run-" + uuid.uuid4().hex[:12]
     path = f"{checkpoint_root(spark)}/starloom/{_RUN_IDS[key]}"
