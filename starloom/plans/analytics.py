@@ -116,7 +116,10 @@ def revenue_forecast_by_state(spark: SparkSession, raw_dir: str, horizon: int =
     wh = open_warehouse(spark, raw_dir)
     loc = (wh.table("dim_location").where((F.col("country") == "Brasil") & F.col("state_code").isNotNull())
            .select("location_key", "state_code"))
-    sales = wh.table("fact_sales").join(loc, "location_key")
-    series = monthly_series(sales, "sale_date", "net", ["state_code"])
+    per_location = (wh.table("fact_sales").where(F.col("location_key").isNotNull())
+                    .groupBy("location_key", F.trunc("sale_date", "month").alias("sale_month"))
+                    .agg(F.sum("net").alias("net")))
+    sales = per_location.join(loc, "location_key")
+    series = monthly_series(sales, "sale_month", "net", ["state_code"])
     fit = fit_trend(series, ["state_code"]).where(F.col("months") >= min_months)
     return forecast(fit, horizon, ["state_code"]).select("state_code", "step", "period", "forecast", "r2")

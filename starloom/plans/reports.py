@@ -65,15 +65,23 @@ def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 def revenue_by_category_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue, units and lines per month, source and category of the version each line points to."""
     wh = open_warehouse(spark, raw_dir)
-    x = wh.table("fact_sales").join(wh.table("dim_product").select("product_key", "category"), "product_key", "left")
-    return x.groupBy(_period(F.col("sale_date")).alias("period"), "source", "category").agg(
-        F.sum("net").cast("decimal(24,2)").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"))
+    per_key = wh.table("fact_sales").groupBy(_period(F.col("sale_date")).alias("period"), "source", "product_key").agg(
+        F.sum("net").alias("net"), F.sum("quantity").alias("qty"), F.count(F.lit(1)).alias("n"))
+    x = per_key.join(wh.table("dim_product").select("product_key", "category"), "product_key", "left")
+    return x.groupBy("period", "source", "category").agg(
+        F.sum("net").cast("decimal(24,2)").alias("revenue"), F.sum("qty").cast("bigint").alias("units"),
+        F.sum("n").cast("bigint").alias("lines"))
 
 
 def _mart_sales_products(wh) -> DataFrame:
+    """Units and revenue per (product_key, source) of the sales mart, with name and category.
+
+    The fact is summed per key before the join, so the join sees one row per product.
+    """
     m = wh.mart("sales")
-    return m["fact_sales"].join(m["dim_product"].select("product_key", "name", "category"), "product_key")
+    per_key = m["fact_sales"].groupBy("product_key", "source").agg(
+        F.sum("quantity").alias("quantity"), F.sum("net").alias("net"))
+    return per_key.join(m["dim_product"].select("product_key", "name", "category"), "product_key")
 
 
 def top_products_by_revenue(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
@@ -93,9 +101,16 @@ def top_products_by_units(spark: SparkSession, raw_dir: str, k: int = 5) -> Data
 
 
 def _brazil_sales(wh) -> DataFrame:
+    """Net per (location, source, order) of the sales mart at Brazilian locations.
+
+    Lines are summed per order and location before the join, so the join and the
+    distinct-order counts see one row per order.
+    """
     m = wh.mart("sales")
     loc = m["dim_location"].where(F.col("country") == "Brasil").select("location_key", "state_code", "state_name")
-    return m["fact_sales"].join(loc, "location_key")
+    per_order = (m["fact_sales"].where(F.col("location_key").isNotNull())
+                 .groupBy("location_key", "source", "order_no").agg(F.sum("net").alias("net")))
+    return per_order.join(loc, "location_key")
 
 
 def revenue_by_state(spark: SparkSession, raw_dir: str, k: int = 15) -> DataFrame:
@@ -128,15 +143,17 @@ def approx_order_value_quantiles(spark: SparkSession, raw_dir: str, accuracy: in
 
 # ---------------------------------------------------------------- seasonality
 def _local_days(wh) -> DataFrame:
+    """LOCAL net per sale date (days with sales only), with the calendar attributes of the day."""
     dates = wh.table("date_dimension").select(F.col("date").alias("sale_date"), "weekday", "weekday_name",
                                               "is_holiday", "is_optional_day")
-    return wh.table("fact_sales").where(F.col("source") == "LOCAL").join(
-        bounded_broadcast(dates, DAY_TABLE_LIMIT), "sale_date")
+    per_day = (wh.table("fact_sales").where(F.col("source") == "LOCAL")
+               .groupBy("sale_date").agg(F.sum("net").alias("net")))
+    return per_day.join(bounded_broadcast(dates, DAY_TABLE_LIMIT), "sale_date")
 
 
 def _per_day(df: DataFrame, keys: list) -> DataFrame:
     return df.groupBy(*keys).agg(
-        F.count_distinct("sale_date").cast("bigint").alias("days"),
+        F.count(F.lit(1)).cast("bigint").alias("days"),
         F.sum("net").cast("decimal(24,2)").alias("revenue")
     ).withColumn("revenue_per_day", (F.col("revenue").cast("double") / F.col("days")))
 
@@ -165,12 +182,15 @@ def _freight_stats(df: DataFrame) -> list[Column]:
 def carrier_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, mean lead days and freight per carrier over the logistics mart."""
     m = open_warehouse(spark, raw_dir).mart("logistics")
-    x = m["fact_deliveries"].join(m["dim_carrier"].select("carrier_key", F.col("name").alias("carrier")),
-                                  "carrier_key")
+    per_key = m["fact_deliveries"].where(F.col("carrier_key").isNotNull()).groupBy("carrier_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lead_days").alias("lead_sum"), F.count("lead_days").alias("lead_n"),
+        F.sum("freight").alias("freight_sum"), F.count("freight").alias("freight_n"))
+    x = per_key.join(m["dim_carrier"].select("carrier_key", F.col("name").alias("carrier")), "carrier_key")
     return x.groupBy("carrier").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        rounded_mean(F.sum("lead_days"), F.count("lead_days"), 0, 1, 10).alias("mean_lead_days"),
-        *_freight_stats(x))
+        F.sum("n").cast("bigint").alias("orders"),
+        rounded_mean(F.sum("lead_sum"), F.sum("lead_n"), 0, 1, 10).alias("mean_lead_days"),
+        rounded_mean(F.sum("freight_sum"), F.sum("freight_n"), 2, 2).alias("mean_freight"),
+        F.sum("freight_sum").cast("decimal(24,2)").alias("total_freight"))
 
 
 def freight_by_line_count(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -195,13 +215,14 @@ def product_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = open_warehouse(spark, raw_dir)
     pm, sm = wh.mart("procurement"), wh.mart("sales")
     pp = pm["dim_product"].select("product_key", "source_key")
-    bought = (pm["fact_purchases"].join(pp, "product_key").groupBy("source_key")
-              .agg(F.sum("quantity").cast("bigint").alias("qty_bought"), F.sum("gross").alias("cost")))
+    bought = (pm["fact_purchases"].groupBy("product_key").agg(F.sum("quantity").alias("q"), F.sum("gross").alias("g"))
+              .join(pp, "product_key").groupBy("source_key")
+              .agg(F.sum("q").cast("bigint").alias("qty_bought"), F.sum("g").alias("cost")))
     sp = sm["dim_product"].where(F.col("source") == "LOCAL")
-    sold = (sm["fact_sales"].where(F.col("source") == "LOCAL").join(sp.select("product_key", "source_key"),
-                                                                     "product_key")
-            .groupBy("source_key").agg(F.sum("quantity").cast("bigint").alias("qty_sold"),
-                                       F.sum("net").alias("revenue")))
+    sold = (sm["fact_sales"].where(F.col("source") == "LOCAL").groupBy("product_key")
+            .agg(F.sum("quantity").alias("q"), F.sum("net").alias("r"))
+            .join(sp.select("product_key", "source_key"), "product_key")
+            .groupBy("source_key").agg(F.sum("q").cast("bigint").alias("qty_sold"), F.sum("r").alias("revenue")))
     names = (sp.groupBy("source_key").agg(F.max_by("name", "version").alias("name")))
     x = bought.join(sold, "source_key").join(names, "source_key", "left")
     cost_c = (F.col("cost") * 100).cast("decimal(38,0)")
@@ -254,9 +275,9 @@ def facts_by_version(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sales lines and net revenue per product version; new versions have none yet."""
     wh = open_warehouse(spark, raw_dir)
     dim = wh.table("dim_product_history").select("product_key", "source", "source_key", "version", "is_current")
-    return (wh.table("fact_sales").drop("source").join(dim, "product_key")
-            .groupBy("source", "source_key", "version", "is_current")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("net").cast("decimal(24,2)").alias("net")))
+    per_key = wh.table("fact_sales").groupBy("product_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("net").cast("decimal(24,2)").alias("net"))
+    return per_key.join(dim, "product_key").select("source", "source_key", "version", "is_current", "lines", "net")
 
 
 def member_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -105,3 +105,32 @@ def test_fact_plans_avoid_slow_shapes(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     fact_plan = _plan(plans[0])
     assert "SinglePartition" not in fact_plan
+
+
+def test_state_forecasts_match_numpy_fits(spark, sf001):
+    fact = load.fact_sales(spark, sf001).select("location_key", "sale_date", "net").toPandas()
+    loc = load.dim_location(spark, sf001).where("country = 'Brasil' AND state_code IS NOT NULL") \
+        .select("location_key", "state_code").toPandas()
+    x = fact.merge(loc, on="location_key")
+    x["ym"] = pd.to_datetime(x["sale_date"]).dt.to_period("M")
+    got = {(r.state_code, r.step): (r.forecast, r.r2) for r in analytics.revenue_forecast_by_state(spark, sf001).collect()}
+    states = 0
+    for state, g in x.groupby("state_code"):
+        series = g.groupby("ym")["net"].sum().sort_index().astype(float)
+        if len(series) < 4:
+            assert (state, 1) not in got
+            continue
+        states += 1
+        months = np.array([p.month for p in series.index])
+        t = np.arange(len(series), dtype=float)
+        dec = (months == 12).astype(float)
+        cols = [np.ones_like(t), t] + ([dec] if 0 < dec.sum() < len(dec) else [])
+        coef, *_ = np.linalg.lstsq(np.column_stack(cols), series.to_numpy(), rcond=None)
+        effect = coef[2] if len(coef) == 3 else 0.0
+        fitted = np.column_stack(cols) @ coef
+        r2 = 1 - ((series.to_numpy() - fitted) ** 2).sum() / ((series.to_numpy() - series.mean()) ** 2).sum()
+        for step in (1, 2, 3):
+            d = 1.0 if (months[-1] + step) % 12 == 0 else 0.0
+            want = coef[0] + coef[1] * (len(series) - 1 + step) + effect * d
+            assert abs(got[(state, step)][0] - want) < 0.011 and abs(got[(state, step)][1] - r2) < 1e-6
+    assert states > 0 and len(got) == 3 * states
