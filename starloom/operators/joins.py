@@ -69,6 +69,38 @@ def attach_child_aggregate(parent: DataFrame, child: DataFrame, key: str, aggs:
     return parent.join(child.groupBy(key).agg(*aggs), key, "left")
 
 
+def enrich_reference(df: DataFrame, ref: DataFrame, on: list[str], cols: list[str],
+                     max_rows: int = REFERENCE_TABLE_LIMIT) -> DataFrame:
+    """Left join adding ``cols`` of a reference table matched exactly on ``on``; misses stay NULL.
+
+    ``ref`` must be unique on ``on``; it is broadcast behind a row bound.
+    """
+    return df.join(bounded_broadcast(ref.select(*on, *cols), max_rows), on, "left")
+
+
+def normalized_join(left: DataFrame, right: DataFrame, text_keys: list[tuple[str, str]],
+                    nullable_keys: list[tuple[str, str]], guard: Column | None = None,
+                    max_rows: int = REFERENCE_TABLE_LIMIT) -> DataFrame:
+    """Left join ignoring accents, case and outer blanks, with NULL equal to empty text.
+
+    ``text_keys`` and ``nullable_keys`` pair a left column with a right column. Left
+    rows where ``guard`` is false never match but are kept. ``right`` must be unique
+    on its folded keys and small (broadcast behind ``max_rows``); its key columns are
+    not repeated in the result.
+    """
+    from starloom.functions.columns import fold_text
+    names = [f"_k{i}" for i in range(len(text_keys) + len(nullable_keys))]
+    left_keys = ([fold_text(a) for a, _ in text_keys] +
+                 [F.coalesce(F.col(a), F.lit("")) for a, _ in nullable_keys])
+    right_keys = ([fold_text(b) for _, b in text_keys] +
+                  [F.coalesce(F.col(b), F.lit("")) for _, b in nullable_keys])
+    right_cols = [c for c in right.columns if c not in {b for _, b in text_keys + nullable_keys}]
+    g = F.coalesce(guard, F.lit(False)) if guard is not None else F.lit(True)
+    lk = left.select("*", *[F.when(g, k).alias(n) for k, n in zip(left_keys, names)])
+    rk = right.select(*[k.alias(n) for k, n in zip(right_keys, names)], *right_cols)
+    return lk.join(bounded_broadcast(rk, max_rows), names, "left").drop(*names)
+
+
 def crosswalk_frame(spark: SparkSession, pairs=COUNTRY_CROSSWALK) -> DataFrame:
     """The crosswalk as a two-column DataFrame (source label, standard label)."""
     return spark.createDataFrame(pairs, "label string, standard string")

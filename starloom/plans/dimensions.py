@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import band_values, clean_name, float_to_decimal, fold_text, mask_identifier
 from starloom.operators.joins import (REFERENCE_TABLE_LIMIT, attach_child_aggregate, bounded_broadcast,
-                                     latest_version, preferred_child, standardize_labels)
+                                     enrich_reference, latest_version, normalized_join, preferred_child,
+                                     standardize_labels)
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.scd2 import scd2_initial
 
@@ -176,9 +177,9 @@ def census_by_name(census: DataFrame) -> DataFrame:
 
 def district_locations(districts: DataFrame, addresses: DataFrame, census: DataFrame) -> DataFrame:
     """One row per LOCAL district with hierarchy, lowest postcode and census data."""
-    cen = bounded_broadcast(census_by_name(census), REFERENCE_TABLE_LIMIT)
-    return (attach_child_aggregate(districts, addresses, "district_id", [F.min("postcode").alias("postcode")])
-            .join(cen, ["city_name", "state_code"], "left")
+    with_postcode = attach_child_aggregate(districts, addresses, "district_id", [F.min("postcode").alias("postcode")])
+    return (enrich_reference(with_postcode, census_by_name(census), ["city_name", "state_code"],
+                             ["census_code", "population", "ref_year"])
             .select(F.col("state_id").cast("bigint").alias("state_id"), F.col("city_id").cast("bigint"),
                     F.col("district_id").cast("bigint"), "state_name", "state_code",
                     F.col("city_name").alias("city"), "city_zone", F.col("district_name").alias("district"),
@@ -214,16 +215,17 @@ def destination_locations(spellings: DataFrame, districts: DataFrame, census: Da
     groups = (per_spelling.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
               .select(*keys, F.col("spelling").alias("top_spelling")))
     cities = (districts.select("state_id", "state_code", "state_name", "city_id", "city_name").distinct()
-              .withColumn("city_fold", fold_text("city_name"))
-              .groupBy("state_code", "city_fold")
+              .withColumn("_fold", fold_text("city_name"))
+              .groupBy("state_code", "_fold")
               .agg(F.min_by(F.struct("city_id", "city_name", "state_id", "state_name"), F.col("city_id")).alias("l"))
-              .select(F.col("state_code").alias("region"), "city_fold", F.lit(HOME_COUNTRY).alias("country"), "l"))
-    cen = (census.withColumn("city_fold", fold_text("city_name"))
-           .groupBy("state_code", "city_fold")
+              .select("state_code", F.col("_fold").alias("city_name"), "l"))
+    cen = (census.withColumn("_fold", fold_text("city_name"))
+           .groupBy("state_code", "_fold")
            .agg(F.min_by(F.struct("census_code", "population", "ref_year"), F.col("census_code")).alias("c"))
-           .select(F.col("state_code").alias("region"), "city_fold", F.lit(HOME_COUNTRY).alias("country"), "c"))
-    joined = (groups.join(bounded_broadcast(cities, REFERENCE_TABLE_LIMIT), keys, "left")
-              .join(bounded_broadcast(cen, REFERENCE_TABLE_LIMIT), keys, "left"))
+           .select("state_code", F.col("_fold").alias("city_name"), "c"))
+    brazil = F.col("country") == HOME_COUNTRY
+    joined = normalized_join(groups, cities, [("city_fold", "city_name")], [("region", "state_code")], brazil)
+    joined = normalized_join(joined, cen, [("city_fold", "city_name")], [("region", "state_code")], brazil)
     return joined.select(
         F.col("l.state_id").cast("bigint").alias("state_id"), F.col("l.city_id").cast("bigint").alias("city_id"),
         F.lit(None).cast("bigint").alias("district_id"), F.col("l.state_name").alias("state_name"),
