@@ -8,7 +8,6 @@ so the semi join is a hash join rather than a nested loop over an OR.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.operators.joins import subset_dimension
 

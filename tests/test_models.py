@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.models import fit_trend, forecast, kmeans_best_of, monthly_series, standardize_features
 
-# Published monthly revenue of the grocery source, 2024-10 to 2026-09.
+# Worked example: 24 months of grocery revenue, 2024-10 to 2026-09, with known fit and forecast.
 SERIES = [24596.93, 26653.14, 49331.29, 22526.90, 21516.77, 26432.49, 24004.53, 19587.31, 22972.75, 25255.47,
           25996.51, 22754.07, 19409.79, 23387.83, 41801.97, 24196.64, 22765.82, 21572.00, 24877.61, 27294.06,
           27452.57, 23651.81, 24422.35, 21376.72]
@@ -25,7 +25,7 @@ def _monthly(spark):
     return spark.createDataFrame(rows, "sale_date date, net double")
 
 
-def test_trend_fit_matches_published_figures(spark):
+def test_trend_fit_matches_worked_example(spark):
     fit = fit_trend(monthly_series(_monthly(spark), "sale_date", "net")).first()
     assert fit.months == 24
     assert round(fit.trend, 2) == -31.76 and round(fit.december_effect, 2) == 21686.08
@@ -36,7 +36,7 @@ def test_trend_fit_matches_published_figures(spark):
     assert np.allclose([fit.intercept, fit.trend, fit.december_effect], coef)
 
 
-def test_forecast_matches_published_figures(spark):
+def test_forecast_matches_worked_example(spark):
     fc = forecast(fit_trend(monthly_series(_monthly(spark), "sale_date", "net"))).orderBy("step").collect()
     assert [r.forecast for r in fc] == [23372.34, 23340.58, 44994.89]
     assert [r.period for r in fc] == ["2026-10", "2026-11", "2026-12"]
