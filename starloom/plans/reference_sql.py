@@ -440,3 +440,21 @@ SELECT source, order_no, order_date, lines,
          THEN 'unknown_customer' ELSE 'no_valid_line' END AS reason
 FROM o WHERE lines > 0
   AND NOT EXISTS (SELECT 1 FROM fact_sales_final f WHERE f.source = o.source AND f.order_no = o.order_no)"""
+
+SALESPERSON_PERFORMANCE_SQL = WAREHOUSE_CTES + """,
+p AS (SELECT salesperson_key, count(DISTINCT (source, order_no)) AS orders, count(*) AS lines,
+  CAST(sum(gross) AS DECIMAL(24,2)) AS gross, CAST(sum(discount) AS DECIMAL(24,2)) AS discount,
+  CAST(sum(net) AS DECIMAL(24,2)) AS revenue FROM fact_sales_final WHERE salesperson_key IS NOT NULL GROUP BY 1)
+SELECT p.salesperson_key, s.name, s.country, p.orders, p.lines, p.revenue, p.discount,
+  CASE WHEN p.gross <> 0 THEN CAST(sign(p.discount) * sign(p.gross) * ((2 * abs(CAST(p.discount * 100 AS HUGEINT)) * 10000
+    + abs(CAST(p.gross * 100 AS HUGEINT))) // (2 * abs(CAST(p.gross * 100 AS HUGEINT)))) AS DOUBLE) / 10000 END
+    AS discount_rate
+FROM p JOIN dim_salesperson s USING (salesperson_key)"""
+
+INVOICE_LAG_PROFILE_SQL = WAREHOUSE_CTES + f""",
+o AS (SELECT order_no, min(sale_date) AS sale_date, min(second_date) AS inv, min(second_date) - min(sale_date) AS lag
+  FROM fact_sales_final WHERE source = 'LOCAL' GROUP BY order_no)
+SELECT strftime(sale_date, '%Y-%m') AS period, count(*) AS orders, count(inv) AS invoiced,
+  CAST({_mean('lag', 1)} AS DECIMAL(10,1)) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days,
+  count(*) FILTER (WHERE lag < 0) AS invoiced_before_sale
+FROM o GROUP BY 1"""

@@ -330,3 +330,43 @@ def orders_lost_in_load(spark: SparkSession, raw_dir: str) -> DataFrame:
               .when(F.col("_known").isNull(), F.lit("unknown_customer")).otherwise(F.lit("no_valid_line")))
     return lost.select("source", "order_no", "order_date", "lines", reason.alias("reason"))
 
+
+
+# ---------------------------------------------------------------- added reports
+def salesperson_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per salesperson of the sales mart: orders, lines, revenue and the discount given.
+
+    Lines are summed per salesperson key before the dimension join;
+    ``discount_rate`` = discount / gross rounded half away from zero to 4 places.
+    """
+    m = open_warehouse(spark, raw_dir).mart("sales")
+    per_key = (m["fact_sales"].where(F.col("salesperson_key").isNotNull()).groupBy("salesperson_key")
+               .agg(F.count_distinct("source", "order_no").cast("bigint").alias("orders"),
+                    F.count(F.lit(1)).cast("bigint").alias("lines"),
+                    F.sum("gross").cast("decimal(24,2)").alias("gross"),
+                    F.sum("discount").cast("decimal(24,2)").alias("discount"),
+                    F.sum("net").cast("decimal(24,2)").alias("revenue")))
+    people = m["dim_salesperson"].select("salesperson_key", "name", "country")
+    rate = rounded_ratio((F.col("discount") * 100).cast("decimal(38,0)"),
+                         (F.col("gross") * 100).cast("decimal(38,0)"), 4, 10)
+    return per_key.join(people, "salesperson_key").select(
+        "salesperson_key", "name", "country", "orders", "lines", "revenue", "discount",
+        F.when(F.col("gross") != 0, rate).alias("discount_rate"))
+
+
+def invoice_lag_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """LOCAL sales per month: orders, invoiced orders, days from sale to invoice.
+
+    Per order (its lines share dates), lag = invoice date - sale date; months count
+    orders with an invoice, the exact mean lag rounded to 1 place, the longest lag and
+    invoices dated before the sale.
+    """
+    orders = (open_warehouse(spark, raw_dir).table("fact_sales").where(F.col("source") == "LOCAL")
+              .groupBy("order_no").agg(F.min("sale_date").alias("sale_date"), F.min("second_date").alias("inv"))
+              .withColumn("lag", F.datediff("inv", "sale_date")))
+    return orders.groupBy(_period(F.col("sale_date")).alias("period")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count("inv").cast("bigint").alias("invoiced"),
+        rounded_mean(F.sum("lag"), F.count("lag"), 0, 1, 10).alias("mean_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+        F.count_if(F.col("lag") < 0).alias("invoiced_before_sale"))
