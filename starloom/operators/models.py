@@ -44,7 +44,7 @@ def kmeans_best_of(df: DataFrame, cols: list[str], k: int = 3, restarts: int = 1
         return lambda: KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_features",
                               predictionCol="cluster", distanceMeasure="euclidean").fit(features)
 
-    fitted = run_concurrently({i: start(i) for i in range(restarts)}, workers=4)
+    fitted = run_concurrently({i: start(i) for i in range(restarts)}, workers=restarts)
     best, best_cost = None, None
     for i in range(restarts):
         cost = fitted[i].summary.trainingCost
