@@ -8,6 +8,8 @@ scored later against the same centroids.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,12 +48,18 @@ def rfm_zscores(spark: SparkSession, raw_dir: str) -> DataFrame:
 class _Segments:
     """Per-session memo of the fitted clustering, so dependent reports reuse one fit."""
     cache: dict[tuple[str, int, str], DataFrame] = {}
+    lock = threading.Lock()
 
 
 def customer_segments(spark: SparkSession, raw_dir: str, k: int = 3, restarts: int = 10,
                       seed: int = 42) -> DataFrame:
     """Three k-means segments of the RFM z-scores, best of ten seeded starts."""
     key = (*session_key(spark), raw_dir)
+    with _Segments.lock:
+        return _fit_segments(spark, raw_dir, key, k, restarts, seed)
+
+
+def _fit_segments(spark: SparkSession, raw_dir: str, key, k: int, restarts: int, seed: int) -> DataFrame:
     if key not in _Segments.cache:
         wh = open_warehouse(spark, raw_dir)
         model, clustered = kmeans_best_of(rfm_zscores(spark, raw_dir), ["z_recency", "z_orders", "z_value"],

@@ -45,6 +45,13 @@ class Warehouse:
         self.calendar_bounds = calendar
         self._tables: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] | None = None
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
+
+    def _lock(self, name: str) -> threading.Lock:
+        """One lock per stored table, so concurrent callers build each table once."""
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.Lock())
 
     # ------------------------------------------------------------ storage helpers
     def path(self, name: str) -> str:
@@ -57,7 +64,9 @@ class Warehouse:
     # ------------------------------------------------------------ staging layer
     def staged(self) -> dict[str, DataFrame]:
         if self._staged is None:
-            self._staged = write_staging(self.spark, self.raw_dir, self.path("staging"))
+            with self._lock("staging"):
+                if self._staged is None:
+                    self._staged = write_staging(self.spark, self.raw_dir, self.path("staging"))
         return self._staged
 
     def current_export_orders(self) -> DataFrame:
@@ -67,15 +76,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The stored table ``name``, building it and its inputs on first use."""
         if name not in self._tables:
-            builder = getattr(self, f"_build_{name}")
-            self._tables[name] = builder()
+            with self._lock(name):
+                if name not in self._tables:
+                    self._tables[name] = getattr(self, f"_build_{name}")()
         return self._tables[name]
 
     def build(self, *names: str) -> None:
-        """Build several tables whose inputs are already stored, side by side."""
-        missing = [n for n in names if n not in self._tables]
-        built = run_concurrently({n: getattr(self, f"_build_{n}") for n in missing})
-        self._tables.update(built)
+        """Build several tables side by side (each once, even under concurrent callers)."""
+        run_concurrently({n: (lambda n=n: self.table(n)) for n in names if n not in self._tables})
 
     def _build_current_export_orders(self) -> DataFrame:
         return self._save("current_export_orders", dims.current_export_orders(self.staged()["export_orders"]))
@@ -168,6 +176,10 @@ class Warehouse:
     def mart(self, mart: str, after_history: bool = False) -> dict[str, DataFrame]:
         """The stored tables of mart ``mart``; ``after_history`` cuts it from refreshed dims."""
         tag = f"mart_{mart}" + ("_v2" if after_history else "")
+        with self._lock(tag):
+            return self._cut_mart(mart, tag, after_history)
+
+    def _cut_mart(self, mart: str, tag: str, after_history: bool) -> dict[str, DataFrame]:
         if tag not in self._tables:
             fact = self.table(mart_plans.MART_FACT[mart])
             dims_in = {"dim_date": self.table("date_dimension")}

@@ -47,3 +47,16 @@ def test_mart_totals_equal_warehouse_totals(spark, sf001):
         m = wh.mart(mart)[fact].agg(F.count(F.lit(1)), F.sum(measure)).first()
         w = wh.table(fact).agg(F.count(F.lit(1)), F.sum(measure)).first()
         assert tuple(m) == tuple(w)
+
+
+def test_jobs_called_from_several_threads_build_each_table_once(spark, sf001, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    wh = Warehouse(spark, sf001, os.path.join(scratch, "threads"))
+    jobs = [lambda: wh.table("fact_sales").count(), lambda: wh.table("fact_deliveries").count(),
+            lambda: wh.mart("sales")["fact_sales"].count(), lambda: wh.table("dim_product").count(),
+            lambda: wh.mart("logistics")["dim_carrier"].count()]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        counts = [f.result() for f in [pool.submit(j) for j in jobs]]
+    ref = open_warehouse(spark, sf001)
+    assert counts[0] == ref.table("fact_sales").count() and counts[2] == counts[0]
+    assert counts[1] == ref.table("fact_deliveries").count()
