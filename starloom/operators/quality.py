@@ -158,3 +158,17 @@ def audit_versions(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("members"),
                F.count_if(~F.col("is_current")).alias("historical")) for name, df in tables.items()])
+
+
+def profile_repeats(df: DataFrame, name: str) -> DataFrame:
+    """Rows, distinct rows (nested values included, NULL equal to NULL), repeats, and
+    first-column values carried by two or more distinct rows."""
+    first = df.columns[0]
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    totals = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+                        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    shared = (groups.groupBy(first).agg(F.count(F.lit(1)).alias("_k"))
+              .agg(F.count_if(F.col("_k") > 1).alias("shared_keys")))
+    return totals.crossJoin(shared).select(
+        F.lit(name).alias("table_name"), "rows", "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "shared_keys")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import quality
-from starloom.operators.joins import count_rows
 from starloom.plans import dimensions as dims
 from starloom.plans.marts import CUSTOMER_DENIED, MART_DATE_ROLES, MART_FACT, MART_KEYS, MARTS
+from starloom.plans.reports import top_products_by_units
 from starloom.plans.warehouse import open_warehouse
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.staging import read_raw
@@ -202,8 +202,7 @@ def dimension_version_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _metric(df: DataFrame, subject: str, metrics: dict[str, F.Column]) -> DataFrame:
-    row = df.agg(*[F.coalesce(expr.cast("string"), F.lit(None).cast("string")).alias(name)
-                   for name, expr in metrics.items()])
+    row = df.agg(*[expr.cast("string").alias(name) for name, expr in metrics.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in metrics)
     return row.selectExpr(f"'{subject}' AS subject", f"stack({len(metrics)}, {stack}) AS (metric, value)")
 
@@ -240,23 +239,10 @@ def load_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def duplicate_profile(df: DataFrame, name: str) -> DataFrame:
-    """Rows, distinct rows, repeats and first-column values carried by different rows."""
-    first = df.columns[0]
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-    shared = (groups.groupBy(first).agg(F.count(F.lit(1)).alias("_k"))
-              .agg(F.count_if(F.col("_k") > 1).alias("shared_keys")))
-    return totals.crossJoin(shared).select(
-        F.lit(name).alias("table_name"), "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "shared_keys")
-
-
 def duplicate_raw_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact repeats and shared first-column values in every raw table."""
     return reduce(DataFrame.unionByName,
-                  [duplicate_profile(read_raw(spark, raw_dir, n), n) for n in RAW_TABLES])
+                  [quality.profile_repeats(read_raw(spark, raw_dir, n), n) for n in RAW_TABLES])
 
 
 def warehouse_audit_run(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -273,14 +259,11 @@ def warehouse_audit_run(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def mart_audit_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All mart audits as (audit, item, metric, value) rows."""
-    from starloom.plans.reports import top_products_by_units
     wh = open_warehouse(spark, raw_dir)
-    counts = reduce(DataFrame.unionByName, [
-        count_rows({MART_FACT[m]: wh.table(MART_FACT[m])}, "table_name", "warehouse_rows").crossJoin(
-            count_rows({"x": wh.mart(m)[MART_FACT[m]]}, "_x", "mart_rows").drop("_x"))
-        for m in MARTS])
+    counts = quality.reconcile_counts(
+        [(f"{m}_mart", wh.table(MART_FACT[m]), wh.mart(m)[MART_FACT[m]]) for m in MARTS])
     return _long_form({
-        "mart_counts": (counts, ["table_name"]),
+        "mart_counts": (counts, ["check"]),
         "orphan_keys": (mart_orphans(spark, raw_dir), ["fk"]),
         "mart_conformance_audit": (mart_conformance_audit(spark, raw_dir), ["dimension", "mart_a", "mart_b"]),
         "unused_mart_members": (unused_mart_members(spark, raw_dir), ["mart", "table_name"]),
