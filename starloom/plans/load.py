@@ -149,3 +149,13 @@ def analysis_report_export(spark: SparkSession, raw_dir: str, out_dir: str | Non
         rows.append(spark.read.option("header", True).option("sep", ";").csv(path)
                     .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, rows)
+
+
+def warehouse_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register the stored warehouse and marts as SQL tables; one row per table with its row count."""
+    wh = open_warehouse(spark, raw_dir)
+    registered = wh.register_catalog()
+    return reduce(DataFrame.unionByName, [
+        spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        .select(F.lit(db).alias("database"), F.lit(name).alias("table_name"), "rows")
+        for db, name, _ in registered])

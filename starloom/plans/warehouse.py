@@ -216,6 +216,36 @@ class Warehouse:
         return (self.spark.read.parquet(self.path(f"staging/groups/{name}"))
                 .withColumn("_valid", F.col("_valid").cast("boolean")))
 
+    def register_catalog(self) -> list[tuple[str, str, str]]:
+        """Expose every stored warehouse and mart table to SQL.
+
+        Creates databases ``dw``, ``mart_sales``, ``mart_procurement`` and
+        ``mart_logistics`` (located under the warehouse folder) with one external
+        table per stored table, so ``spark.sql("SELECT ... FROM dw.fact_sales")``
+        reads the same files the DataFrame jobs wrote. Returns (database, table,
+        location) triples.
+        """
+        tables = {("dw", n): self.path(p) for n, p in [
+            ("dim_date", "date_dimension"), ("daily_usd_rates", "daily_usd_rates"), ("dim_location", "dim_location"),
+            ("dim_product", "dim_product"), ("dim_customer", "dim_customer"), ("dim_salesperson", "dim_salesperson"),
+            ("dim_supplier", "dim_supplier"), ("dim_carrier", "dim_carrier"),
+            ("fact_sales", "fact_sales_load/kept=true"), ("fact_purchases", "fact_purchases_load/kept=true"),
+            ("fact_deliveries", "fact_deliveries_load/kept=true")]}
+        self.load_all()
+        for mart in ("sales", "procurement", "logistics"):
+            for t in self.mart(mart):
+                tables[(f"mart_{mart}", t)] = self.path(f"mart_{mart}/{t}")
+        out = []
+        for db in sorted({d for d, _ in tables}):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.path('catalog')}/{db}.db'")
+        for (db, name), location in sorted(tables.items()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+            self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{location}'")
+            if name.startswith("fact_") and db == "dw":
+                self.spark.sql(f"ALTER TABLE {db}.{name} RECOVER PARTITIONS")
+            out.append((db, name, location))
+        return out
+
     def load_all(self) -> dict[str, DataFrame]:
         """Build every warehouse table, independent ones side by side; returns them by name."""
         self.staged()
