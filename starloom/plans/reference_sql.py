@@ -458,3 +458,97 @@ SELECT strftime(sale_date, '%Y-%m') AS period, count(*) AS orders, count(inv) AS
   CAST({_mean('lag', 1)} AS DECIMAL(10,1)) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days,
   count(*) FILTER (WHERE lag < 0) AS invoiced_before_sale
 FROM o GROUP BY 1"""
+
+# Type-2 refreshes from the latest snapshots; new versions and members get keys above the maximum.
+HISTORY_CTES = r""",
+prod_asof AS (SELECT max(snapshot_date) AS d FROM s_store_products),
+prod_snap AS (SELECT 'LOCAL' AS source, CAST(product_id AS VARCHAR) AS source_key,
+    trim(nfc_normalize(product_name)) AS name, category_name AS category, CAST(sale_price AS DECIMAL(12,2)) AS price,
+    FALSE AS discontinued
+  FROM s_store_products WHERE category_name IS NOT NULL AND snapshot_date = (SELECT d FROM prod_asof)),
+prod_changed AS (SELECT d.*, s.name AS n_name, s.category AS n_category, s.price AS n_price, s.discontinued AS n_disc
+  FROM dim_product d JOIN prod_snap s USING (source, source_key)
+  WHERE d.is_current AND (d.name IS DISTINCT FROM s.name OR d.category IS DISTINCT FROM s.category
+    OR d.price IS DISTINCT FROM s.price OR d.discontinued IS DISTINCT FROM s.discontinued)),
+prod_fresh AS (
+  SELECT source, source_key, n_name AS name, n_category AS category, n_price AS price, n_disc AS discontinued,
+    version + 1 AS version FROM prod_changed
+  UNION ALL
+  SELECT source, source_key, name, category, price, discontinued, 1 FROM prod_snap s
+  WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.source = s.source AND d.source_key = s.source_key)),
+dim_product_history AS (
+  SELECT product_key, source, source_key, name, category, price, discontinued, version, valid_from, valid_to,
+    is_current FROM dim_product WHERE product_key NOT IN (SELECT product_key FROM prod_changed)
+  UNION ALL
+  SELECT product_key, source, source_key, name, category, price, discontinued, version, valid_from,
+    (SELECT d FROM prod_asof) - 1, FALSE FROM prod_changed
+  UNION ALL
+  SELECT (SELECT max(product_key) FROM dim_product) + row_number() OVER (ORDER BY source, source_key, version),
+    source, source_key, name, category, price, discontinued, version, (SELECT d FROM prod_asof),
+    CAST(NULL AS DATE), TRUE FROM prod_fresh),
+cust_asof AS (SELECT max(snapshot_date) AS d FROM s_parties),
+cust_snap AS (SELECT 'LOCAL' AS source, CAST(party_id AS VARCHAR) AS source_key, trim(nfc_normalize(name)) AS name,
+    CASE WHEN tax_id IS NULL THEN NULL ELSE '***.***.***-' || right(tax_id, 2) END AS masked_id,
+    party_type, sex, marital_status,
+    CASE WHEN party_type = 2 THEN NULL WHEN income IS NULL OR income <= 0 THEN 'Não informado'
+      WHEN income <= 3000 THEN 'Até R$ 3 mil' WHEN income <= 7500 THEN 'R$ 3 a 7,5 mil'
+      WHEN income <= 15000 THEN 'R$ 7,5 a 15 mil' ELSE 'Acima de R$ 15 mil' END AS income_band,
+    birth_date, 'Brasil' AS country
+  FROM s_parties WHERE party_type IN (1, 2) AND snapshot_date = (SELECT d FROM cust_asof)),
+cust_changed AS (SELECT d.*, s.name AS n_name, s.income_band AS n_band
+  FROM dim_customer d JOIN cust_snap s USING (source, source_key)
+  WHERE d.is_current AND (d.name IS DISTINCT FROM s.name OR d.income_band IS DISTINCT FROM s.income_band)),
+cust_fresh AS (
+  SELECT source, source_key, n_name AS name, masked_id, party_type, sex, marital_status, n_band AS income_band,
+    birth_date, country, version + 1 AS version FROM cust_changed
+  UNION ALL
+  SELECT source, source_key, name, masked_id, party_type, sex, marital_status, income_band, birth_date, country, 1
+  FROM cust_snap s
+  WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.source = s.source AND d.source_key = s.source_key)),
+dim_customer_history AS (
+  SELECT customer_key, source, source_key, name, masked_id, party_type, sex, marital_status, income_band, birth_date,
+    country, version, valid_from, valid_to, is_current FROM dim_customer
+  WHERE customer_key NOT IN (SELECT customer_key FROM cust_changed)
+  UNION ALL
+  SELECT customer_key, source, source_key, name, masked_id, party_type, sex, marital_status, income_band, birth_date,
+    country, version, valid_from, (SELECT d FROM cust_asof) - 1, FALSE FROM cust_changed
+  UNION ALL
+  SELECT (SELECT max(customer_key) FROM dim_customer) + row_number() OVER (ORDER BY source, source_key, version),
+    source, source_key, name, masked_id, party_type, sex, marital_status, income_band, birth_date, country, version,
+    (SELECT d FROM cust_asof), CAST(NULL AS DATE), TRUE FROM cust_fresh)
+"""
+
+PRODUCT_HISTORY_REFRESH_SQL = WAREHOUSE_CTES + HISTORY_CTES + "SELECT * FROM dim_product_history"
+CUSTOMER_HISTORY_REFRESH_SQL = WAREHOUSE_CTES + HISTORY_CTES + "SELECT * FROM dim_customer_history"
+
+MEMBER_VERSION_HISTORY_SQL = WAREHOUSE_CTES + HISTORY_CTES + """
+SELECT source, source_key, version, name, category, price, valid_from, valid_to, is_current
+FROM dim_product_history h
+WHERE (SELECT count(*) FROM dim_product_history x WHERE x.source = h.source AND x.source_key = h.source_key) > 1"""
+
+PRODUCT_VERSION_AS_OF_SQL = WAREHOUSE_CTES + HISTORY_CTES + """
+SELECT source, source_key, version, name, category, price FROM dim_product_history
+WHERE valid_from <= DATE '2026-01-01' AND (valid_to IS NULL OR valid_to >= DATE '2026-01-01')"""
+
+FACTS_BY_VERSION_SQL = WAREHOUSE_CTES + HISTORY_CTES + """
+SELECT h.source, h.source_key, h.version, h.is_current, count(*) AS lines, CAST(sum(f.net) AS DECIMAL(24,2)) AS net
+FROM fact_sales_final f JOIN dim_product_history h USING (product_key) GROUP BY ALL"""
+
+SCD2_INTEGRITY_AUDIT_SQL = WAREHOUSE_CTES + HISTORY_CTES + """,
+both_dims AS (SELECT 'product' AS dimension, source, source_key, is_current, valid_to FROM dim_product_history
+  UNION ALL SELECT 'customer', source, source_key, is_current, valid_to FROM dim_customer_history),
+per_key AS (SELECT dimension, source, source_key, count(*) FILTER (WHERE is_current) AS cur,
+  count(*) FILTER (WHERE is_current AND valid_to IS NOT NULL) AS cwe,
+  count(*) FILTER (WHERE NOT is_current AND valid_to IS NULL) AS cne,
+  count(*) FILTER (WHERE NOT is_current) AS hist FROM both_dims GROUP BY ALL)
+SELECT dimension, source, count(*) AS keys, count(*) FILTER (WHERE cur = 1) AS one_current,
+  count(*) FILTER (WHERE cur = 0) AS no_current, sum(cwe) AS current_with_end, sum(cne) AS closed_without_end,
+  sum(hist) AS historical
+FROM per_key GROUP BY ALL"""
+
+DIMENSION_VERSION_COUNTS_SQL = WAREHOUSE_CTES + HISTORY_CTES + """
+SELECT 'dim_product' AS table_name, count(*) AS members, count(*) FILTER (WHERE NOT is_current) AS historical
+FROM dim_product_history WHERE product_key IN (SELECT product_key FROM fact_sales_final)
+UNION ALL
+SELECT 'dim_customer', count(*), count(*) FILTER (WHERE NOT is_current)
+FROM dim_customer_history WHERE customer_key IN (SELECT customer_key FROM fact_sales_final)"""
