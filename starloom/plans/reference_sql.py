@@ -552,3 +552,100 @@ FROM dim_product_history WHERE product_key IN (SELECT product_key FROM fact_sale
 UNION ALL
 SELECT 'dim_customer', count(*), count(*) FILTER (WHERE NOT is_current)
 FROM dim_customer_history WHERE customer_key IN (SELECT customer_key FROM fact_sales_final)"""
+
+STREAM_LINE_DEDUP_SQL = WAREHOUSE_CTES + """
+SELECT line_id, sale_id, product_id, quantity, unit_price FROM s_store_lines"""
+
+STREAM_EXPORT_ORDER_STATE_SQL = WAREHOUSE_CTES + """
+SELECT order_id, count(*) AS versions, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+  arg_max_null(shipped_date, ingested_at) AS shipped_date,
+  CASE WHEN arg_max_null(shipped_date, ingested_at) IS NOT NULL THEN 'shipped' ELSE 'open' END AS status
+FROM s_export_orders GROUP BY order_id"""
+
+STORE_SALES_STREAM_LOAD_SQL = WAREHOUSE_CTES + """
+SELECT source, order_no, line_ref, currency, sale_date, second_date, customer_ref, product_ref, quantity, unit_price,
+  gross, discount, net FROM fact_sales_final WHERE source = 'LOCAL'"""
+
+STREAM_DAILY_REVENUE_SQL = WAREHOUSE_CTES + """,
+timed AS (SELECT f.*, o.ingested_at < CAST(f.sale_date + INTERVAL 3 DAY AS TIMESTAMP) AS on_time
+  FROM fact_sales_final f JOIN s_store_orders o ON CAST(o.sale_id AS VARCHAR) = f.order_no WHERE f.source = 'LOCAL')
+SELECT sale_date, count(DISTINCT order_no) FILTER (WHERE on_time) AS orders, count(*) FILTER (WHERE on_time) AS lines,
+  CAST(coalesce(sum(net) FILTER (WHERE on_time), 0) AS DECIMAL(24,2)) AS net,
+  count(DISTINCT order_no) FILTER (WHERE NOT on_time) AS late_orders
+FROM timed GROUP BY sale_date"""
+
+EXPORT_ORDER_UPSERT_SQL = WAREHOUSE_CTES + "SELECT * FROM cur_orders"
+
+INCREMENTAL_SALES_LOAD_SQL = WAREHOUSE_CTES + SALES_SELECT + """
+WHERE source = 'LOCAL' AND order_no IN (SELECT CAST(sale_id AS VARCHAR) FROM s_store_orders
+  WHERE ingested_at > TIMESTAMP '2025-06-30 00:00:00' AND ingested_at <= TIMESTAMP '2026-01-01 00:00:00')"""
+
+SALES_MART_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'fact_sales' AS table_name, (SELECT count(*) FROM fact_sales_final) AS rows
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM date_dimension WHERE date IN
+  (SELECT sale_date FROM fact_sales_final UNION SELECT second_date FROM fact_sales_final))
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product WHERE product_key IN (SELECT product_key FROM fact_sales_final))
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer WHERE customer_key IN (SELECT customer_key FROM fact_sales_final))
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location WHERE location_key IN (SELECT location_key FROM fact_sales_final))
+UNION ALL SELECT 'dim_salesperson', (SELECT count(*) FROM dim_salesperson
+  WHERE salesperson_key IN (SELECT salesperson_key FROM fact_sales_final))"""
+
+PROCUREMENT_MART_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'fact_purchases' AS table_name, (SELECT count(*) FROM fact_purchases) AS rows
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM date_dimension WHERE date IN
+  (SELECT order_date FROM fact_purchases UNION SELECT receipt_date FROM fact_purchases))
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product WHERE product_key IN (SELECT product_key FROM fact_purchases))
+UNION ALL SELECT 'dim_supplier', (SELECT count(*) FROM dim_supplier WHERE supplier_key IN (SELECT supplier_key FROM fact_purchases))"""
+
+LOGISTICS_MART_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'fact_deliveries' AS table_name, (SELECT count(*) FROM fact_deliveries) AS rows,
+  'carrier_key,customer_key,customer_ref,freight,lead_days,line_count,location_key,order_date,order_no,ship_date'
+    AS column_names
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM date_dimension WHERE date IN
+  (SELECT order_date FROM fact_deliveries UNION SELECT ship_date FROM fact_deliveries)),
+  'date,date_key,day,half,holiday_name,is_holiday,is_optional_day,is_weekend,month,month_name,quarter,weekday,weekday_name,year'
+UNION ALL SELECT 'dim_carrier', (SELECT count(*) FROM dim_carrier WHERE carrier_key IN (SELECT carrier_key FROM fact_deliveries)),
+  'carrier_key,name,phone,source_key'
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer WHERE customer_key IN (SELECT customer_key FROM fact_deliveries)),
+  'country,customer_key,is_current,name,party_type,source,source_key,valid_from,valid_to,version'
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location WHERE location_key IN (SELECT location_key FROM fact_deliveries)),
+  'census_code,city,country,location_key,population,population_year,state_code,state_name'"""
+
+RFM_ZSCORES_SQL = WAREHOUSE_CTES + """,
+rfm AS (SELECT f.customer_key, count(DISTINCT f.order_no) AS orders, sum(f.net) AS value,
+  (SELECT max(sale_date) FROM fact_sales_final WHERE source = 'LOCAL') - max(f.sale_date) AS recency
+  FROM fact_sales_final f WHERE f.source = 'LOCAL' GROUP BY f.customer_key),
+st AS (SELECT avg(recency) AS mr, stddev_pop(recency) AS sr, avg(orders) AS mo, stddev_pop(orders) AS so,
+  avg(CAST(value AS DOUBLE)) AS mv, stddev_pop(CAST(value AS DOUBLE)) AS sv FROM rfm)
+SELECT customer_key, CASE WHEN sr > 0 THEN (recency - mr) / sr ELSE 0 END AS z_recency,
+  CASE WHEN so > 0 THEN (orders - mo) / so ELSE 0 END AS z_orders,
+  CASE WHEN sv > 0 THEN (CAST(value AS DOUBLE) - mv) / sv ELSE 0 END AS z_value
+FROM rfm, st"""
+
+ORPHAN_KEYS_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'sales_customer' AS fk, count(*) FILTER (WHERE customer_key IS NULL) AS null_keys,
+  count(*) FILTER (WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM dim_customer)) AS dangling_keys FROM fact_sales_final
+UNION ALL SELECT 'sales_product', count(*) FILTER (WHERE product_key IS NULL),
+  count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim_product)) FROM fact_sales_final
+UNION ALL SELECT 'sales_location', count(*) FILTER (WHERE location_key IS NULL),
+  count(*) FILTER (WHERE location_key IS NOT NULL AND location_key NOT IN (SELECT location_key FROM dim_location)) FROM fact_sales_final
+UNION ALL SELECT 'sales_salesperson', count(*) FILTER (WHERE salesperson_key IS NULL),
+  count(*) FILTER (WHERE salesperson_key IS NOT NULL AND salesperson_key NOT IN (SELECT salesperson_key FROM dim_salesperson)) FROM fact_sales_final
+UNION ALL SELECT 'sales_date', count(*) FILTER (WHERE sale_date IS NULL),
+  count(*) FILTER (WHERE sale_date IS NOT NULL AND sale_date NOT IN (SELECT date FROM date_dimension)) FROM fact_sales_final
+UNION ALL SELECT 'sales_second_date', count(*) FILTER (WHERE second_date IS NULL),
+  count(*) FILTER (WHERE second_date IS NOT NULL AND second_date NOT IN (SELECT date FROM date_dimension)) FROM fact_sales_final
+UNION ALL SELECT 'purchases_product', count(*) FILTER (WHERE product_key IS NULL),
+  count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim_product)) FROM fact_purchases
+UNION ALL SELECT 'purchases_supplier', count(*) FILTER (WHERE supplier_key IS NULL),
+  count(*) FILTER (WHERE supplier_key IS NOT NULL AND supplier_key NOT IN (SELECT supplier_key FROM dim_supplier)) FROM fact_purchases
+UNION ALL SELECT 'purchases_order_date', count(*) FILTER (WHERE order_date IS NULL),
+  count(*) FILTER (WHERE order_date IS NOT NULL AND order_date NOT IN (SELECT date FROM date_dimension)) FROM fact_purchases
+UNION ALL SELECT 'deliveries_customer', count(*) FILTER (WHERE customer_key IS NULL),
+  count(*) FILTER (WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM dim_customer)) FROM fact_deliveries
+UNION ALL SELECT 'deliveries_location', count(*) FILTER (WHERE location_key IS NULL),
+  count(*) FILTER (WHERE location_key IS NOT NULL AND location_key NOT IN (SELECT location_key FROM dim_location)) FROM fact_deliveries
+UNION ALL SELECT 'deliveries_carrier', count(*) FILTER (WHERE carrier_key IS NULL),
+  count(*) FILTER (WHERE carrier_key IS NOT NULL AND carrier_key NOT IN (SELECT carrier_key FROM dim_carrier)) FROM fact_deliveries
+UNION ALL SELECT 'deliveries_order_date', count(*) FILTER (WHERE order_date IS NULL),
+  count(*) FILTER (WHERE order_date IS NOT NULL AND order_date NOT IN (SELECT date FROM date_dimension)) FROM fact_deliveries"""

@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 RAW = ["districts", "census_cities", "usd_quotes", "parties", "addresses", "store_products", "store_orders",
        "store_order_lines", "store_purchases", "export_products", "export_orders", "export_order_lines"]
@@ -23,6 +24,12 @@ def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
