@@ -649,3 +649,112 @@ UNION ALL SELECT 'deliveries_carrier', count(*) FILTER (WHERE carrier_key IS NUL
   count(*) FILTER (WHERE carrier_key IS NOT NULL AND carrier_key NOT IN (SELECT carrier_key FROM dim_carrier)) FROM fact_deliveries
 UNION ALL SELECT 'deliveries_order_date', count(*) FILTER (WHERE order_date IS NULL),
   count(*) FILTER (WHERE order_date IS NOT NULL AND order_date NOT IN (SELECT date FROM date_dimension)) FROM fact_deliveries"""
+
+DATE_DIMENSION_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT date_key, date, year, half, quarter, month,
+  (['janeiro','fevereiro','março','abril','maio','junho','julho','agosto','setembro','outubro','novembro',
+    'dezembro'])[month] AS month_name, day, weekday,
+  (['domingo','segunda-feira','terça-feira','quarta-feira','quinta-feira','sexta-feira','sábado'])[weekday]
+    AS weekday_name, is_weekend, is_holiday, is_optional_day, holiday_name
+FROM date_dimension"""
+
+ROW_COUNT_RECONCILIATION_SQL = WAREHOUSE_CTES + """,
+g_products AS (SELECT DISTINCT * FROM store_products), g_parties AS (SELECT DISTINCT * FROM parties),
+pairs AS (
+  SELECT 'local_products' AS "check", (SELECT count(*) FROM g_products WHERE category_name IS NOT NULL
+    AND snapshot_date = (SELECT min(snapshot_date) FROM s_store_products)) AS source_rows,
+    (SELECT count(*) FROM dim_product WHERE source = 'LOCAL' AND is_current) AS target_rows
+  UNION ALL SELECT 'export_products', (SELECT count(*) FROM (SELECT DISTINCT * FROM export_products)),
+    (SELECT count(*) FROM dim_product WHERE source = 'EXPORT')
+  UNION ALL SELECT 'local_customers', (SELECT count(*) FROM g_parties WHERE party_type IN (1, 2)
+    AND snapshot_date = (SELECT min(snapshot_date) FROM s_parties)), (SELECT count(*) FROM dim_customer WHERE source = 'LOCAL')
+  UNION ALL SELECT 'export_customers', (SELECT count(DISTINCT customer.customer_code) FROM cur_orders),
+    (SELECT count(*) FROM dim_customer WHERE source = 'EXPORT')
+  UNION ALL SELECT 'salespeople', (SELECT count(DISTINCT salesperson.employee_id) FROM cur_orders),
+    (SELECT count(*) FROM dim_salesperson)
+  UNION ALL SELECT 'carriers', (SELECT count(DISTINCT shipper.shipper_id) FROM cur_orders), (SELECT count(*) FROM dim_carrier)
+  UNION ALL SELECT 'local_suppliers', (SELECT count(*) FROM g_parties WHERE party_type = 3
+    AND snapshot_date = (SELECT min(snapshot_date) FROM s_parties)), (SELECT count(*) FROM dim_supplier WHERE source = 'LOCAL')
+  UNION ALL SELECT 'export_suppliers', (SELECT count(DISTINCT supplier.supplier_id) FROM s_export_products),
+    (SELECT count(*) FROM dim_supplier WHERE source = 'EXPORT')
+  UNION ALL SELECT 'local_sales_lines', (SELECT count(*) FROM (SELECT DISTINCT * FROM store_order_lines)),
+    (SELECT count(*) FROM fact_sales_final WHERE source = 'LOCAL')
+  UNION ALL SELECT 'export_sales_lines', (SELECT count(*) FROM (SELECT DISTINCT * FROM export_order_lines)),
+    (SELECT count(*) FROM fact_sales_final WHERE source = 'EXPORT')
+  UNION ALL SELECT 'purchase_lines', (SELECT count(*) FROM (SELECT unnest(lines) FROM (SELECT DISTINCT * FROM store_purchases))),
+    (SELECT count(*) FROM fact_purchases)
+  UNION ALL SELECT 'deliveries', (SELECT count(*) FROM cur_orders), (SELECT count(*) FROM fact_deliveries)
+  UNION ALL SELECT 'sales_mart', (SELECT count(*) FROM fact_sales_final), (SELECT count(*) FROM fact_sales_final)
+  UNION ALL SELECT 'procurement_mart', (SELECT count(*) FROM fact_purchases), (SELECT count(*) FROM fact_purchases)
+  UNION ALL SELECT 'logistics_mart', (SELECT count(*) FROM fact_deliveries), (SELECT count(*) FROM fact_deliveries))
+SELECT "check", source_rows, target_rows, source_rows - target_rows AS difference FROM pairs"""
+
+UNUSED_MART_MEMBERS_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'sales' AS mart, 'dim_date' AS table_name, (SELECT count(*) FROM date_dimension WHERE date IN
+  (SELECT sale_date FROM fact_sales_final UNION SELECT second_date FROM fact_sales_final)) AS members, 0 AS unused
+UNION ALL SELECT 'sales', 'dim_product', (SELECT count(DISTINCT product_key) FROM fact_sales_final), 0
+UNION ALL SELECT 'sales', 'dim_customer', (SELECT count(DISTINCT customer_key) FROM fact_sales_final), 0
+UNION ALL SELECT 'sales', 'dim_location', (SELECT count(DISTINCT location_key) FROM fact_sales_final), 0
+UNION ALL SELECT 'sales', 'dim_salesperson', (SELECT count(DISTINCT salesperson_key) FROM fact_sales_final), 0
+UNION ALL SELECT 'procurement', 'dim_date', (SELECT count(*) FROM date_dimension WHERE date IN
+  (SELECT order_date FROM fact_purchases UNION SELECT receipt_date FROM fact_purchases)), 0
+UNION ALL SELECT 'procurement', 'dim_product', (SELECT count(DISTINCT product_key) FROM fact_purchases), 0
+UNION ALL SELECT 'procurement', 'dim_supplier', (SELECT count(DISTINCT supplier_key) FROM fact_purchases), 0
+UNION ALL SELECT 'logistics', 'dim_date', (SELECT count(*) FROM date_dimension WHERE date IN
+  (SELECT order_date FROM fact_deliveries UNION SELECT ship_date FROM fact_deliveries)), 0
+UNION ALL SELECT 'logistics', 'dim_carrier', (SELECT count(DISTINCT carrier_key) FROM fact_deliveries), 0
+UNION ALL SELECT 'logistics', 'dim_customer', (SELECT count(DISTINCT customer_key) FROM fact_deliveries), 0
+UNION ALL SELECT 'logistics', 'dim_location', (SELECT count(DISTINCT location_key) FROM fact_deliveries), 0"""
+
+MART_CONFORMANCE_AUDIT_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """,
+sd AS (SELECT sale_date AS d FROM fact_sales_final UNION SELECT second_date FROM fact_sales_final),
+pd AS (SELECT order_date AS d FROM fact_purchases UNION SELECT receipt_date FROM fact_purchases),
+ld AS (SELECT order_date AS d FROM fact_deliveries UNION SELECT ship_date FROM fact_deliveries)
+SELECT 'product' AS dimension, 'sales' AS mart_a, 'procurement' AS mart_b,
+  (SELECT count(*) FROM (SELECT product_key FROM fact_sales_final INTERSECT SELECT product_key FROM fact_purchases)) AS shared,
+  0 AS differing
+UNION ALL SELECT 'location', 'sales', 'logistics',
+  (SELECT count(*) FROM (SELECT location_key FROM fact_sales_final WHERE location_key IS NOT NULL
+   INTERSECT SELECT location_key FROM fact_deliveries WHERE location_key IS NOT NULL)), 0
+UNION ALL SELECT 'customer', 'sales', 'logistics',
+  (SELECT count(*) FROM (SELECT customer_key FROM fact_sales_final INTERSECT
+   SELECT customer_key FROM fact_deliveries WHERE customer_key IS NOT NULL)), 0
+UNION ALL SELECT 'date', 'sales', 'procurement', (SELECT count(*) FROM date_dimension
+  WHERE date IN (SELECT d FROM sd) AND date IN (SELECT d FROM pd)), 0
+UNION ALL SELECT 'date', 'sales', 'logistics', (SELECT count(*) FROM date_dimension
+  WHERE date IN (SELECT d FROM sd) AND date IN (SELECT d FROM ld)), 0"""
+
+LOAD_PROFILE_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'calendar' AS subject, 'days' AS metric, CAST(count(*) AS VARCHAR) AS value FROM date_dimension
+UNION ALL SELECT 'calendar', 'holidays', CAST(count(*) FILTER (WHERE is_holiday) AS VARCHAR) FROM date_dimension
+UNION ALL SELECT 'calendar', 'optional_days', CAST(count(*) FILTER (WHERE is_optional_day) AS VARCHAR) FROM date_dimension
+UNION ALL SELECT 'calendar', 'first_date', strftime(min(date), '%Y-%m-%d') FROM date_dimension
+UNION ALL SELECT 'calendar', 'last_date', strftime(max(date), '%Y-%m-%d') FROM date_dimension
+UNION ALL SELECT 'rates', 'days', CAST(count(*) AS VARCHAR) FROM rates
+UNION ALL SELECT 'rates', 'first_date', strftime(min(rate_date), '%Y-%m-%d') FROM rates
+UNION ALL SELECT 'rates', 'last_date', strftime(max(rate_date), '%Y-%m-%d') FROM rates
+UNION ALL SELECT 'rates', 'min_buy', CAST(min(buy_rate) AS VARCHAR) FROM rates
+UNION ALL SELECT 'rates', 'max_buy', CAST(max(buy_rate) AS VARCHAR) FROM rates
+UNION ALL SELECT 'census', 'cities', CAST(count(*) AS VARCHAR) FROM (SELECT DISTINCT * FROM census_cities
+  WHERE census_code IS NOT NULL AND city_name IS NOT NULL AND state_code IS NOT NULL)
+UNION ALL SELECT 'census', 'with_population', CAST(count(population) AS VARCHAR) FROM (SELECT DISTINCT * FROM census_cities
+  WHERE census_code IS NOT NULL AND city_name IS NOT NULL AND state_code IS NOT NULL)
+UNION ALL SELECT 'dim_location', 'rows', CAST(count(*) AS VARCHAR) FROM dim_location
+UNION ALL SELECT 'dim_location', 'rows_brasil', CAST(count(*) FILTER (WHERE country = 'Brasil') AS VARCHAR) FROM dim_location
+UNION ALL SELECT 'dim_product', 'rows', CAST(count(*) AS VARCHAR) FROM dim_product
+UNION ALL SELECT 'dim_product', 'rows_LOCAL', CAST(count(*) FILTER (WHERE source = 'LOCAL') AS VARCHAR) FROM dim_product
+UNION ALL SELECT 'dim_product', 'rows_EXPORT', CAST(count(*) FILTER (WHERE source = 'EXPORT') AS VARCHAR) FROM dim_product
+UNION ALL SELECT 'dim_customer', 'rows', CAST(count(*) AS VARCHAR) FROM dim_customer
+UNION ALL SELECT 'dim_customer', 'rows_LOCAL', CAST(count(*) FILTER (WHERE source = 'LOCAL') AS VARCHAR) FROM dim_customer
+UNION ALL SELECT 'dim_customer', 'rows_EXPORT', CAST(count(*) FILTER (WHERE source = 'EXPORT') AS VARCHAR) FROM dim_customer
+UNION ALL SELECT 'dim_salesperson', 'rows', CAST(count(*) AS VARCHAR) FROM dim_salesperson
+UNION ALL SELECT 'dim_supplier', 'rows', CAST(count(*) AS VARCHAR) FROM dim_supplier
+UNION ALL SELECT 'dim_supplier', 'rows_LOCAL', CAST(count(*) FILTER (WHERE source = 'LOCAL') AS VARCHAR) FROM dim_supplier
+UNION ALL SELECT 'dim_supplier', 'rows_EXPORT', CAST(count(*) FILTER (WHERE source = 'EXPORT') AS VARCHAR) FROM dim_supplier
+UNION ALL SELECT 'dim_carrier', 'rows', CAST(count(*) AS VARCHAR) FROM dim_carrier
+UNION ALL SELECT 'fact_sales', 'rows', CAST(count(*) AS VARCHAR) FROM fact_sales_final
+UNION ALL SELECT 'fact_sales', 'net_total', CAST(CAST(sum(net) AS DECIMAL(24,2)) AS VARCHAR) FROM fact_sales_final
+UNION ALL SELECT 'fact_purchases', 'rows', CAST(count(*) AS VARCHAR) FROM fact_purchases
+UNION ALL SELECT 'fact_purchases', 'gross_total', CAST(CAST(sum(gross) AS DECIMAL(24,2)) AS VARCHAR) FROM fact_purchases
+UNION ALL SELECT 'fact_deliveries', 'rows', CAST(count(*) AS VARCHAR) FROM fact_deliveries
+UNION ALL SELECT 'fact_deliveries', 'freight_total', CAST(CAST(sum(freight) AS DECIMAL(24,2)) AS VARCHAR) FROM fact_deliveries"""
