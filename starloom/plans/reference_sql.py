@@ -758,3 +758,109 @@ UNION ALL SELECT 'fact_purchases', 'rows', CAST(count(*) AS VARCHAR) FROM fact_p
 UNION ALL SELECT 'fact_purchases', 'gross_total', CAST(CAST(sum(gross) AS DECIMAL(24,2)) AS VARCHAR) FROM fact_purchases
 UNION ALL SELECT 'fact_deliveries', 'rows', CAST(count(*) AS VARCHAR) FROM fact_deliveries
 UNION ALL SELECT 'fact_deliveries', 'freight_total', CAST(CAST(sum(freight) AS DECIMAL(24,2)) AS VARCHAR) FROM fact_deliveries"""
+
+
+# Key, not-null and type-2 rule violations per warehouse table.
+CONSTRAINT_VIOLATIONS_SQL = WAREHOUSE_CTES + CALENDAR_CTES + """
+SELECT 'date_dimension' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (date_key IS NULL) OR n > 1
+    THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT date_key, count(*) AS n FROM date_dimension
+    GROUP BY ALL)
+UNION ALL SELECT 'date_dimension', 'not_null', count(*) FILTER (WHERE date_key IS NULL OR date IS NULL OR year
+    IS NULL OR half IS NULL OR quarter IS NULL OR month IS NULL OR day IS NULL OR weekday IS NULL OR
+    is_weekend IS NULL OR is_holiday IS NULL OR is_optional_day IS NULL) FROM date_dimension
+UNION ALL SELECT 'dim_location' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (district_id IS NULL
+    AND country IS NULL AND state_code IS NULL AND city IS NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS
+    violations FROM (SELECT district_id, country, state_code, city, count(*) AS n FROM dim_location GROUP BY
+    ALL)
+UNION ALL SELECT 'dim_location', 'not_null', count(*) FILTER (WHERE location_key IS NULL OR country IS NULL)
+    FROM dim_location
+UNION ALL SELECT 'dim_product' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (source IS NULL AND
+    source_key IS NULL AND version IS NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM
+    (SELECT source, source_key, version, count(*) AS n FROM dim_product GROUP BY ALL)
+UNION ALL SELECT 'dim_product', 'not_null', count(*) FILTER (WHERE product_key IS NULL OR source IS NULL OR
+    source_key IS NULL OR name IS NULL OR discontinued IS NULL OR version IS NULL OR valid_from IS NULL OR
+    is_current IS NULL) FROM dim_product
+UNION ALL SELECT 'dim_product', 'open_end', count(*) FILTER (WHERE NOT is_current AND valid_to IS NULL) FROM
+    dim_product
+UNION ALL SELECT 'dim_product', 'one_current', count(*) FILTER (WHERE n > 1) FROM (SELECT source, source_key,
+    count(*) AS n FROM dim_product WHERE is_current GROUP BY ALL)
+UNION ALL SELECT 'dim_product', 'version', CAST(coalesce(sum(CASE WHEN n > 1 THEN n ELSE 0 END), 0) AS BIGINT)
+    FROM (SELECT source, source_key, version, count(*) AS n FROM dim_product GROUP BY ALL)
+UNION ALL SELECT 'dim_customer' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (source IS NULL AND
+    source_key IS NULL AND version IS NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM
+    (SELECT source, source_key, version, count(*) AS n FROM dim_customer GROUP BY ALL)
+UNION ALL SELECT 'dim_customer', 'not_null', count(*) FILTER (WHERE customer_key IS NULL OR source IS NULL OR
+    source_key IS NULL OR version IS NULL OR valid_from IS NULL OR is_current IS NULL) FROM dim_customer
+UNION ALL SELECT 'dim_customer', 'open_end', count(*) FILTER (WHERE NOT is_current AND valid_to IS NULL) FROM
+    dim_customer
+UNION ALL SELECT 'dim_customer', 'one_current', count(*) FILTER (WHERE n > 1) FROM (SELECT source, source_key,
+    count(*) AS n FROM dim_customer WHERE is_current GROUP BY ALL)
+UNION ALL SELECT 'dim_customer', 'version', CAST(coalesce(sum(CASE WHEN n > 1 THEN n ELSE 0 END), 0) AS
+    BIGINT) FROM (SELECT source, source_key, version, count(*) AS n FROM dim_customer GROUP BY ALL)
+UNION ALL SELECT 'dim_salesperson' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (source_key IS
+    NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT source_key, count(*) AS n FROM
+    dim_salesperson GROUP BY ALL)
+UNION ALL SELECT 'dim_salesperson', 'not_null', count(*) FILTER (WHERE salesperson_key IS NULL) FROM
+    dim_salesperson
+UNION ALL SELECT 'dim_supplier' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (source IS NULL AND
+    source_key IS NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT source,
+    source_key, count(*) AS n FROM dim_supplier GROUP BY ALL)
+UNION ALL SELECT 'dim_supplier', 'not_null', count(*) FILTER (WHERE supplier_key IS NULL OR source IS NULL OR
+    source_key IS NULL OR name IS NULL) FROM dim_supplier
+UNION ALL SELECT 'dim_carrier' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (source_key IS NULL)
+    OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT source_key, count(*) AS n FROM
+    dim_carrier GROUP BY ALL)
+UNION ALL SELECT 'dim_carrier', 'not_null', count(*) FILTER (WHERE carrier_key IS NULL OR name IS NULL) FROM
+    dim_carrier
+UNION ALL SELECT 'fact_sales' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (source IS NULL AND
+    order_no IS NULL AND line_ref IS NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM
+    (SELECT source, order_no, line_ref, count(*) AS n FROM fact_sales_final GROUP BY ALL)
+UNION ALL SELECT 'fact_sales', 'not_null', count(*) FILTER (WHERE source IS NULL OR order_no IS NULL OR
+    line_ref IS NULL OR currency IS NULL OR sale_date IS NULL OR customer_ref IS NULL OR product_ref IS NULL
+    OR customer_key IS NULL OR product_key IS NULL OR quantity IS NULL OR unit_price IS NULL OR discount_pct
+    IS NULL OR gross IS NULL OR discount IS NULL OR net IS NULL) FROM fact_sales_final
+UNION ALL SELECT 'fact_purchases' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (purchase_no IS
+    NULL AND line_ref IS NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT
+    purchase_no, line_ref, count(*) AS n FROM fact_purchases GROUP BY ALL)
+UNION ALL SELECT 'fact_purchases', 'not_null', count(*) FILTER (WHERE purchase_no IS NULL OR line_ref IS NULL
+    OR order_date IS NULL OR product_ref IS NULL OR supplier_ref IS NULL OR product_key IS NULL OR
+    supplier_key IS NULL OR quantity IS NULL OR unit_cost IS NULL OR gross IS NULL) FROM fact_purchases
+UNION ALL SELECT 'fact_deliveries' AS table_name, 'key' AS rule, CAST(coalesce(sum(CASE WHEN (order_no IS
+    NULL) OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT order_no, count(*) AS n FROM
+    fact_deliveries GROUP BY ALL)
+UNION ALL SELECT 'fact_deliveries', 'not_null', count(*) FILTER (WHERE order_no IS NULL OR order_date IS NULL)
+    FROM fact_deliveries"""
+
+FACT_DROPS_SQL = WAREHOUSE_CTES + """,
+local_reasons AS (
+  SELECT CASE WHEN o.sale_id IS NULL THEN 'unknown_order'
+              WHEN l.quantity IS NULL OR l.unit_price IS NULL THEN 'null_value'
+              WHEN c.customer_key IS NULL THEN 'unknown_customer'
+              WHEN p.product_key IS NULL THEN 'unknown_product' END AS drop_reason
+  FROM s_store_lines l LEFT JOIN s_store_orders o USING (sale_id)
+  LEFT JOIN dim_customer c ON c.source = 'LOCAL' AND c.source_key = CAST(o.party_id AS VARCHAR)
+  LEFT JOIN dim_product p ON p.source = 'LOCAL' AND p.source_key = CAST(l.product_id AS VARCHAR)),
+export_reasons AS (
+  SELECT CASE WHEN o.order_id IS NULL THEN 'unknown_order'
+              WHEN l.quantity IS NULL OR l.unit_price IS NULL THEN 'null_value'
+              WHEN r.buy_rate IS NULL THEN 'no_rate'
+              WHEN c.customer_key IS NULL THEN 'unknown_customer'
+              WHEN p.product_key IS NULL THEN 'unknown_product' END AS drop_reason
+  FROM s_export_lines l LEFT JOIN cur_orders o USING (order_id)
+  LEFT JOIN rates r ON r.rate_date = o.order_date
+  LEFT JOIN dim_customer c ON c.source = 'EXPORT' AND c.source_key = o.customer.customer_code
+  LEFT JOIN dim_product p ON p.source = 'EXPORT' AND p.source_key = CAST(l.product_id AS VARCHAR)),
+purchase_reasons AS (
+  SELECT CASE WHEN i.l.unit_cost IS NULL OR i.l.quantity IS NULL THEN 'null_value'
+              WHEN p.product_key IS NULL THEN 'unknown_product'
+              WHEN s.supplier_key IS NULL THEN 'unknown_supplier' END AS drop_reason
+  FROM purchase_items i
+  LEFT JOIN dim_product p ON p.source = 'LOCAL' AND p.source_key = CAST(i.l.product_id AS VARCHAR)
+  LEFT JOIN dim_supplier s ON s.source = 'LOCAL' AND s.source_key = CAST(i.supplier_id AS VARCHAR)),
+delivery_reasons AS (
+  SELECT CASE WHEN r.buy_rate IS NULL THEN 'no_rate' END AS drop_reason
+  FROM cur_orders o LEFT JOIN rates r ON r.rate_date = o.order_date)
+SELECT 'fact_sales' AS fact, drop_reason, count(*) AS lines FROM
+  (SELECT * FROM local_reasons UNION ALL SELECT * FROM export_reasons) WHERE drop_reason IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'fact_purchases', drop_reason, count(*) FROM purchase_reasons WHERE drop_reason IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'fact_deliveries', drop_reason, count(*) FROM delivery_reasons WHERE drop_reason IS NOT NULL GROUP BY 2"""
