@@ -19,14 +19,19 @@ from pyspark.sql import functions as F
 from starloom.session import checkpoint_root
 
 
+ROWS_PER_RANGE = 1_000_000
+
+
 def assign_surrogate_keys(df: DataFrame, order_cols: list[str | Column], key_col: str,
                           start: int | Column = 1, num_ranges: int | None = None) -> DataFrame:
     """Add ``key_col`` = ``start`` + 0-based rank of the row in ``order_cols`` order.
 
-    ``order_cols`` must identify rows uniquely for the keys to be stable.
+    ``order_cols`` must identify rows uniquely for the keys to be stable. Without
+    ``num_ranges`` the rows are counted first and split into ranges of about
+    ``ROWS_PER_RANGE`` rows, so small dimensions use one task and large ones spread.
     """
     spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or max(1, -(-df.count() // ROWS_PER_RANGE))
     checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
