@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.storage import stored
-from starloom.llm.text_arrays import ByteHasher, mix, text_slices, windows, word_bounds
+from starloom.llm.text_arrays import ByteHasher, distinct, text_slices, windows, word_bounds
 from starloom.operators.joins import bounded_broadcast
 
 SHINGLE = 5
@@ -46,7 +46,7 @@ def shingle_sets(column: pa.Array, hasher: ByteHasher) -> Iterator[np.ndarray]:
         runs = windows(words, SHINGLE)
         for first, last in zip(before, before[1:]):
             if last - first >= SHINGLE:
-                yield np.unique(runs[first:last - SHINGLE + 1])
+                yield distinct(runs[first:last - SHINGLE + 1])
             elif last > first:
                 yield windows(words[first:last], last - first)
             else:
@@ -63,8 +63,9 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def _signature(tokens: np.ndarray) -> int:
-    """A hash of the whole set; 0 for the empty one."""
-    return int(mix(np.array([np.bitwise_xor.reduce(mix(tokens)) + np.uint64(len(tokens))], dtype=np.uint64)).view(np.int64)[0]) if len(tokens) else 0
+    """A signed 64-bit hash of the whole set, from the exclusive or and the sum of its members; 0 for the empty one."""
+    both = int(np.bitwise_xor.reduce(tokens)) * 0x9E3779B97F4A7C15 + int(np.add.reduce(tokens)) * 0xC2B2AE3D27D4EB4F
+    return (both * 0xBF58476D1CE4E5B9 >> 32) % (1 << 64) - (1 << 63) if len(tokens) else 0
 
 
 def summarise_sets(docs: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def summarise_sets(docs: DataFrame) -> DataFrame:
             sets = list(shingle_sets(batch.column(1), hasher))
             nodes = np.array([_signature(tokens) for tokens in sets], dtype=np.int64)
             _, firsts = np.unique(nodes, return_index=True)
-            tokens, counts = np.unique(np.concatenate([sets[i] for i in firsts]), return_counts=True) if sets else (nodes, nodes)
+            tokens = np.sort(np.concatenate([sets[i] for i in firsts])) if sets else np.zeros(0, dtype=np.uint64)
+            change = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[:len(tokens)])
+            tokens, counts = tokens[change], np.diff(np.append(change, len(tokens)))
             often = counts >= LOCAL_COUNT
             tokens, counts, n, m = tokens[often].view(np.int64), counts[often], len(sets), int(often.sum())
             yield pa.RecordBatch.from_arrays([

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.expressions import let, words, xor, xor_before
+from starloom.llm.expressions import let, xor, xor_before
 from starloom.llm.storage import stored
 from starloom.operators.joins import bounded_broadcast
 
@@ -23,23 +23,29 @@ BROADCAST_LINES = 1_000_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its place (id, tag, pos), its words and a hash of them."""
-    rows = docs.select("id", "tag", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    return rows.select("id", "tag", "pos", words(F.col("line")).alias("words")).where(F.size("words") > 0).withColumn(
-        "line", F.xxhash64(F.array_join("words", " ")))
+    """Every line with a word: its place (id, tag, pos), its text with one space between words, and a hash of that."""
+    text = F.col("text")
+    uneven = F.contains(text, F.lit("  "))  # most texts have single spaces only, and are spared the pattern below
+    for blank in "\t\x0b\f\r":
+        uneven |= F.contains(text, F.lit(blank))
+    even = F.when(uneven, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text)
+    rows = docs.select("id", "tag", F.posexplode(F.split(even, "\n", -1)).alias("pos", "own"))
+    return rows.select(F.struct("id", "tag", "pos").alias("place"), F.trim("own").alias("own")).where("own != ''").withColumn("line", F.xxhash64("own"))
 
 
-def _half_keys(w: Column) -> Column:
+def _half_keys(own: Column) -> Column:
     """Hashes of the halves that a line shares with any line one edit away.
 
     A line is halved as it is and as if it were one word shorter.
     """
+    size = F.octet_length(own) - F.octet_length(F.replace(own, F.lit(" "), F.lit(""))) + 1
+
     def keys(n: Column) -> list[Column]:
         half = F.floor(n / 2).cast("int")
-        return [F.xxhash64(F.lit("first"), half, F.array_join(F.slice(w, F.lit(1), half), " ")),
-                F.xxhash64(F.lit("last"), n - half, F.array_join(F.slice(w, F.size(w) - (n - half) + 1, n - half), " "))]
+        return [F.xxhash64(F.lit("first"), half, F.call_function("substring_index", own, F.lit(" "), half)),
+                F.xxhash64(F.lit("last"), n - half, F.call_function("substring_index", own, F.lit(" "), half - n))]
 
-    return F.array_distinct(F.array(*keys(F.size(w)), *keys(F.size(w) - 1)))
+    return F.when(size >= MIN_NEAR_WORDS, F.array_distinct(let(size, lambda n: F.array(*keys(n), *keys(n - 1)))))
 
 
 def _variants(w: Column) -> Column:
@@ -69,15 +75,16 @@ def _without(w: Column, cut: Column) -> Column:
 def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Distinct lines that are one word's edit away from an earlier line.
 
-    ``lines`` has words and hash of every line, ``firsts`` the first place of each distinct one.
+    ``lines`` has text and hash of every line, ``firsts`` the first place of each distinct one.
     """
-    entries = stored(lines.where(F.size("words") >= MIN_NEAR_WORDS).select("line", F.explode(_half_keys(F.col("words"))).alias("half")))
+    entries = stored(lines.select("line", F.explode(_half_keys(F.col("own"))).alias("half")))
     halves = entries.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b")
     likely = stored(entries.join(halves, "half", "left_semi").select("line").distinct().join(firsts, "line"))
-    bounded = bounded_broadcast(likely.withColumnRenamed("line", "own"), BROADCAST_LINES)
-    texts = stored(lines.join(bounded, F.expr("line = own AND place = first")).dropDuplicates(["line"]).select("line", "place", "words"))
+    bounded = bounded_broadcast(likely.withColumnRenamed("line", "wanted"), BROADCAST_LINES)
+    found = lines.join(bounded, F.expr("line = wanted AND place = first")).groupBy("line").agg(F.first("place").alias("place"), F.first("own").alias("own"))
+    texts = stored(found.select("line", "place", F.split("own", " ").alias("words")))
 
-    variants = texts.select("line", F.explode(_variants(F.col("words"))).alias("v")).select("line", "v.key", "v.cut")
+    variants = stored(texts.select("line", F.explode(_variants(F.col("words"))).alias("v")).select("line", "v.key", "v.cut"))
     shared = variants.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("key")
     met = stored(variants.join(shared, "key", "left_semi").join(texts.select("line", "place"), "line"))
     cut, whole = met.where("cut >= 0"), met.where("cut < 0").selectExpr("key", "line AS whole", "place AS whole_place")
@@ -103,8 +110,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stay. NULL texts stay NULL. Rows that share an id and a text get the same result.
     """
     keyed = docs.withColumns({"_id": F.col(id_col), "_tag": F.xxhash64(text_col)})
-    lines = _lines(keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), F.col(text_col).alias("text"))).select(
-        F.struct("id", "tag", "pos").alias("place"), "line", "words")
+    lines = _lines(keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), F.col(text_col).alias("text")))
     places = stored(lines.select("place", "line"))
     firsts = stored(places.groupBy("line").agg(F.min("place").alias("first")))
     near = stored(near_repeats(lines, firsts))

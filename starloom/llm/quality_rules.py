@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.expressions import BLANKS, let, total, words
+from starloom.llm.expressions import let, total, words
 from starloom.llm.storage import stored
 from starloom.operators.joins import bounded_broadcast
 
@@ -60,7 +60,7 @@ def repeated_words(hashes: Column) -> Column:
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds the counts that the rules use; NULL and empty texts count nothing."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     without = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
     counts = let(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),

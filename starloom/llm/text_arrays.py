@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; arrays of eight times this size are made from it.
-SLICE_BYTES = 4 << 20
+#: Bytes of text handled at once; the arrays made from it, eight times as large, fit a processor's cache.
+SLICE_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -100,6 +100,14 @@ def word_bounds(texts: TextSlice, is_word: np.ndarray) -> tuple[np.ndarray, np.n
     return start, end, np.searchsorted(start, texts.offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats; sorting beats ``np.unique``, which hashes."""
+    values = np.sort(values)
+    keep = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive values."""
     count = max(len(hashes) - size + 1, 0)
