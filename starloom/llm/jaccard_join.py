@@ -142,7 +142,7 @@ def read_lists(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of entries up to ``BAND`` places apart in a list, and the entries of longer lists.
 
     Pair rows are (a, b, size_a, size_b, shared) with ``shared`` lists in common within a
-    batch. Entry rows have a token. Lists are sorted by size and read once, in batches that
+    batch; ``in_long`` marks those that a long list adds, whose entries hold them too. Entry rows have a token. Lists are sorted by size and read once, in batches that
     remember the last ``BAND`` + 1 entries.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,13 +163,13 @@ def read_lists(entries: DataFrame, percent: int) -> DataFrame:
             pairs = []
             for step in range(1, BAND + 1):
                 a = np.flatnonzero((token[step:] == token[:-step]) & new[step:] & (100 * size[:-step] >= percent * size[step:]))
-                pairs.append(np.stack([node[a], node[a + step], size[a], size[a + step]]))
+                pairs.append(np.stack([node[a], node[a + step], size[a], size[a + step], place[a + step] > BAND]))
             pairs = np.concatenate(pairs, axis=1)
             swap = pairs[0] > pairs[1]
-            pairs[:, swap] = pairs[:, swap][[1, 0, 3, 2]]
-            order = np.lexsort((pairs[1], pairs[0]))
+            pairs[:, swap] = pairs[:, swap][[1, 0, 3, 2, 4]]
+            order = np.lexsort((pairs[4], pairs[1], pairs[0]))
             pairs = pairs[:, order]
-            change = np.flatnonzero(np.concatenate([[True], (np.diff(pairs[:2]) != 0).any(axis=0)])[:pairs.shape[1]])
+            change = np.flatnonzero(np.concatenate([[True], (np.diff(pairs[[0, 1, 4]]) != 0).any(axis=0)])[:pairs.shape[1]])
             shared = np.diff(np.append(change, pairs.shape[1]))
             # the entry at place BAND + 1 shows that a list is long; it releases the entries before it
             long_list = new & (place > BAND)
@@ -180,12 +180,13 @@ def read_lists(entries: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(token[long_list])]), pa.concat_arrays([pa.array(found[0]), pa.array(node[long_list])]),
                 pa.concat_arrays([pa.array(found[1]), none]), pa.concat_arrays([pa.array(found[2]), pa.array(size[long_list])]),
-                pa.concat_arrays([pa.array(found[3]), none]), pa.concat_arrays([pa.array(shared), none])],
-                names=["token", "a", "b", "size_a", "size_b", "shared"])
+                pa.concat_arrays([pa.array(found[3]), none]), pa.concat_arrays([pa.array(shared), none]),
+                pa.concat_arrays([pa.array(found[4] > 0), pa.nulls(m, pa.bool_())])],
+                names=["token", "a", "b", "size_a", "size_b", "shared", "in_long"])
             kept = [values[-BAND - 1:] for values in (token, node, size, place)]
 
     return entries.repartition("token").sortWithinPartitions("token", "size", "node").mapInArrow(
-        run, "token long, a long, b long, size_a long, size_b long, shared long")
+        run, "token long, a long, b long, size_a long, size_b long, shared long, in_long boolean")
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
@@ -234,14 +235,15 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     summary = stored(summarise_sets(docs))
     sets = summary.where("shared IS NULL").select("id", "size", F.col("key").alias("node"))
     found = stored(read_lists(list_entries(docs, frequent_shingles(summary), percent), percent))
-    pairs = stored(_promising(found.where("token IS NULL"), percent))
+    near = stored(_promising(found.where("token IS NULL"), percent))  # to link most sets early
+    pairs = stored(_promising(found.where("token IS NULL AND NOT in_long"), percent))  # complete for short lists
     long_lists = found.where("token IS NOT NULL").select("token", F.col("a").alias("node"), F.col("size_a").alias("size"))
 
-    nodes = pairs.select("a").union(pairs.select("b")).union(long_lists.select("node")).distinct().toDF("node")
+    nodes = near.select("a").union(near.select("b")).union(long_lists.select("node")).distinct().toDF("node")
     chosen = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node", "left_semi")
     texts = stored(docs.join(bounded_broadcast(stored(chosen), BROADCAST_IDS), "id").groupBy("node").agg(F.first("text").alias("text")))
 
-    best = pairs.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+    best = near.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = stored(similar(best, texts, percent))
     groups = stored(connected_components(links)).toDF("node", "group")
 
