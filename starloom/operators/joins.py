@@ -129,16 +129,13 @@ def preferred_child(child: DataFrame, key: str, flag: Column, order: list[str])
 
 
 def latest_version(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Per ``key``, the row with the greatest ``order_col`` (ties broken by all columns).
+    """Per ``key``, the row with the greatest ``order_col``; rows equal in both must be copies.
 
-    Expressed as ``max_by`` over a struct, a hash aggregate with map-side partial
-    aggregation, so a key with many versions collapses before the shuffle.
+    Spark keeps only the first row of each key before the shuffle as well as after it,
+    so a key with many versions collapses early.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    ordering = F.struct(F.col(order_col), F.to_json(packed))
-    return (df.groupBy(key).agg(F.max_by(packed, ordering).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+    newest_first = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    return df.withColumn("_rn", F.row_number().over(newest_first)).where("_rn = 1").drop("_rn")
 
 
 def carry_forward(quotes: DataFrame, day_col: str, value_cols: list[str]) -> DataFrame:

@@ -47,14 +47,14 @@ def rfm_zscores(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 class _Segments:
     """Per-session memo of the fitted clustering, so dependent reports reuse one fit."""
-    cache: dict[tuple[str, int, str], DataFrame] = {}
+    cache: dict[tuple, DataFrame] = {}
     lock = threading.Lock()
 
 
 def customer_segments(spark: SparkSession, raw_dir: str, k: int = 3, restarts: int = 10,
                       seed: int = 42) -> DataFrame:
     """Three k-means segments of the RFM z-scores, best of ten seeded starts."""
-    key = (*session_key(spark), raw_dir)
+    key = (*session_key(spark), raw_dir, k, restarts, seed)
     with _Segments.lock:
         return _fit_segments(spark, raw_dir, key, k, restarts, seed)
 
@@ -64,9 +64,10 @@ def _fit_segments(spark: SparkSession, raw_dir: str, key, k: int, restarts: int,
         wh = open_warehouse(spark, raw_dir)
         model, clustered = kmeans_best_of(rfm_zscores(spark, raw_dir), ["z_recency", "z_orders", "z_value"],
                                           k=k, restarts=restarts, seed=seed)
-        model.write().overwrite().save(wh.path("models/customer_segments"))
-        clustered.write.mode("overwrite").parquet(wh.path("customer_segments"))
-        _Segments.cache[key] = spark.read.parquet(wh.path("customer_segments"))
+        fit = f"k{k}-restarts{restarts}-seed{seed}"
+        model.write().overwrite().save(wh.path(f"models/customer_segments/{fit}"))
+        clustered.write.mode("overwrite").parquet(wh.path(f"customer_segments/{fit}"))
+        _Segments.cache[key] = spark.read.parquet(wh.path(f"customer_segments/{fit}"))
     return _Segments.cache[key].select("customer_key", "z_recency", "z_orders", "z_value", "cluster")
 
 

@@ -257,6 +257,7 @@ def dim_location(districts: DataFrame, addresses: DataFrame, census: DataFrame,
 def spelling_locations(spellings: DataFrame, locations: DataFrame) -> DataFrame:
     """Map each raw ship-to spelling to its location_key."""
     dest = locations.where(F.col("district_id").isNull()).select(
-        "location_key", "country", F.col("_region").alias("region"), F.col("_city_fold").alias("city_fold"))
-    return (spellings.join(dest, ["country", "region", "city_fold"], "inner")
-            .select("ship_country", F.col("region"), "ship_city", "location_key").distinct())
+        "location_key", F.col("country").alias("_country"), "_region", "_city_fold")
+    match = (F.col("country").eqNullSafe(F.col("_country")) & (F.col("region") == F.col("_region"))
+             & (F.col("city_fold") == F.col("_city_fold")))
+    return spellings.join(dest, match).select("ship_country", "region", "ship_city", "location_key").distinct()

@@ -45,6 +45,15 @@ def first_reason(rules: list[tuple[Column, str]]) -> Column:
     return expr
 
 
+def lookup_ship_to(orders: DataFrame, spelling_keys: DataFrame) -> DataFrame:
+    """Attach the location_key of each order's ship-to spelling; a NULL country is a country of its own."""
+    keys = spelling_keys.select(F.col("ship_country").alias("_country"), F.col("region").alias("_region"),
+                                F.col("ship_city").alias("_city"), "location_key")
+    match = (F.col("ship_country").eqNullSafe(F.col("_country")) & (F.col("region") == F.col("_region"))
+             & (F.col("ship_city") == F.col("_city")))
+    return orders.join(keys, match, "left").drop("_country", "_region", "_city")
+
+
 def local_sales_lines(lines: DataFrame, orders: DataFrame, addresses: DataFrame,
                       dim_customer: DataFrame, dim_product: DataFrame, dim_location: DataFrame) -> DataFrame:
     """LOCAL order lines in BRL with keys and measures, annotated with drop reasons.
@@ -58,10 +67,13 @@ def local_sales_lines(lines: DataFrame, orders: DataFrame, addresses: DataFrame,
                  .select("district_id", "location_key"))
     homes = (preferred_addresses(addresses).select("party_id", "district_id")
              .join(districts, "district_id", "left")
-             .select(F.col("party_id").cast("string").alias("customer_ref"), "location_key"))
+             .select("party_id", "location_key"))
     headers = orders.select("sale_id", F.col("party_id").cast("string").alias("customer_ref"), "sale_date",
                             "invoice_date", F.lit(True).alias("_has_order"))
-    headers = lookup_keys(lookup_keys(headers, customers, "customer_ref", False), homes, "customer_ref", False)
+    # Customers meet their homes first, on the party number, so that sale headers are joined once, on the
+    # reference. Adaptive execution splits a hot customer only in a join whose sides are both freshly shuffled.
+    customers = customers.withColumn("party_id", F.col("customer_ref").cast("bigint"))
+    headers = lookup_keys(headers, lookup_keys(customers, homes, "party_id", False).drop("party_id"), "customer_ref", False)
     x = lookup_keys(lines.withColumn("product_ref", F.col("product_id").cast("string"))
                     .join(headers, "sale_id", "left"), products, "product_ref", False)
     measures = line_measures("quantity", "unit_price", F.lit(0).cast("decimal(5,4)"))
@@ -100,7 +112,7 @@ def export_sales_lines(lines: DataFrame, current_orders: DataFrame, rates: DataF
         F.lit(True).alias("_has_order"))
     headers = convert_currency(headers, rates, "order_date")
     headers = lookup_keys(lookup_keys(headers, customers, "customer_ref", False), people, "salesperson_ref", False)
-    headers = headers.join(spelling_keys, ["ship_country", "region", "ship_city"], "left")
+    headers = lookup_ship_to(headers, spelling_keys)
     x = lookup_keys(lines.withColumn("product_ref", F.col("product_id").cast("string"))
                     .join(headers, "order_id", "left"), products, "product_ref", False)
     unit = round_money(float_to_decimal("unit_price", 2) * F.col("fx_rate"), 2, 12)
@@ -163,7 +175,7 @@ def delivery_orders(current_orders: DataFrame, lines: DataFrame, rates: DataFram
                                                      [F.count(F.lit(1)).cast("int").alias("line_count")]))
          .transform(lambda d: lookup_keys(d, customers, "customer_ref", False))
          .transform(lambda d: lookup_keys(d, carriers, "carrier_ref", False))
-         .join(spelling_keys, ["ship_country", "region", "ship_city"], "left"))
+         .transform(lambda d: lookup_ship_to(d, spelling_keys)))
     freight = round_money(float_to_decimal("freight", 2) * F.col("buy_rate"))
     return x.select(
         F.col("order_id").cast("string").alias("order_no"), "order_date",

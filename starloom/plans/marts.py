@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.joins import subset_dimension
 
-# Personal columns the logistics mart must not carry.
+# Personal columns of customers, which audits look for.
 CUSTOMER_DENIED = ["masked_id", "income_band", "birth_date", "sex", "marital_status"]
-# Location detail the logistics mart does not need.
-LOCATION_DENIED = ["district", "city_zone", "postcode", "state_id", "city_id", "district_id"]
+# What the logistics mart carries of customers and locations; a column added to them later stays out.
+LOGISTICS_CUSTOMER = ["customer_key", "source", "source_key", "name", "party_type", "country", "version",
+                      "valid_from", "valid_to", "is_current"]
+LOGISTICS_LOCATION = ["location_key", "state_name", "state_code", "city", "country", "census_code",
+                      "population", "population_year"]
 
 MARTS = {
     "sales": ["fact_sales", "dim_date", "dim_product", "dim_customer", "dim_location", "dim_salesperson"],
@@ -33,9 +36,9 @@ MART_KEYS = {
 }
 
 
-def minimize_columns(df: DataFrame, denied: list[str]) -> DataFrame:
-    """Projection that leaves out the denied columns (a privacy rule, kept explicit)."""
-    return df.select(*[c for c in df.columns if c not in denied])
+def minimize_columns(df: DataFrame, allowed: list[str]) -> DataFrame:
+    """Projection to the allowed columns (a privacy rule, kept explicit)."""
+    return df.select(*allowed)
 
 
 def cut_mart(mart: str, fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -47,6 +50,6 @@ def cut_mart(mart: str, fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str
     for table, key in MART_KEYS[mart].items():
         out[table] = subset_dimension(dims[table], fact, key)
     if mart == "logistics":
-        out["dim_customer"] = minimize_columns(out["dim_customer"], CUSTOMER_DENIED)
-        out["dim_location"] = minimize_columns(out["dim_location"], LOCATION_DENIED)
+        out["dim_customer"] = minimize_columns(out["dim_customer"], LOGISTICS_CUSTOMER)
+        out["dim_location"] = minimize_columns(out["dim_location"], LOGISTICS_LOCATION)
     return {t: out[t] for t in MARTS[mart]}

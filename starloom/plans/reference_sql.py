@@ -153,7 +153,7 @@ export_sales AS (
   JOIN dim_customer c ON c.source = 'EXPORT' AND c.source_key = o.customer.customer_code
   JOIN dim_product p ON p.source = 'EXPORT' AND p.source_key = CAST(l.product_id AS VARCHAR)
   LEFT JOIN dim_salesperson sp ON sp.source_key = CAST(o.salesperson.employee_id AS VARCHAR)
-  LEFT JOIN ship_keys sk ON sk.country = coalesce((SELECT standard FROM xw WHERE label = o.ship_country), o.ship_country)
+  LEFT JOIN ship_keys sk ON sk.country IS NOT DISTINCT FROM coalesce((SELECT standard FROM xw WHERE label = o.ship_country), o.ship_country)
     AND sk.region = coalesce(o.ship_region, '') AND sk.city_fold = lower(strip_accents(trim(o.ship_city)))),
 sales_lines AS (SELECT * FROM local_sales UNION ALL SELECT * FROM export_sales),
 fact_sales AS (
@@ -172,7 +172,7 @@ fact_deliveries AS (
   LEFT JOIN line_counts lc ON lc.order_id = o.order_id
   LEFT JOIN dim_customer c ON c.source = 'EXPORT' AND c.source_key = o.customer.customer_code
   LEFT JOIN dim_carrier ca ON ca.source_key = CAST(o.shipper.shipper_id AS VARCHAR)
-  LEFT JOIN ship_keys sk ON sk.country = coalesce((SELECT standard FROM xw WHERE label = o.ship_country), o.ship_country)
+  LEFT JOIN ship_keys sk ON sk.country IS NOT DISTINCT FROM coalesce((SELECT standard FROM xw WHERE label = o.ship_country), o.ship_country)
     AND sk.region = coalesce(o.ship_region, '') AND sk.city_fold = lower(strip_accents(trim(o.ship_city)))),
 purchase_items AS (SELECT p.purchase_id, p.supplier_id, p.order_date, p.receipt_date, unnest(p.lines) AS l
   FROM s_purchases p),

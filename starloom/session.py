@@ -9,7 +9,6 @@ a fresh temporary folder itself.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -72,10 +71,7 @@ def run_folder(spark: SparkSession) -> str:
     key = session_key(spark)
     if key not in _RUN_IDS:
         _RUN_IDS[key] = "run-" + uuid.uuid4().hex[:12]
-    path = f"{checkpoint_root(spark)}/starloom/{_RUN_IDS[key]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/starloom/{_RUN_IDS[key]}"
 
 
 def run_concurrently(tasks: dict, workers: int = 8) -> dict:
