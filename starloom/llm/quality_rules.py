@@ -1,11 +1,11 @@
 """Document quality rules with cutoffs that provably spare good documents.
 
 Each rule scores a document, the higher the worse, and rejects from a cutoff on. Cutoffs
-come from documents with a quality label: per stratum (language), each rule is tried
-from its mildest cutoff on, and a cutoff stands if an exact binomial test shows that it
-rejects less than its share of the allowed rate of good documents. A sequence of tests
-that stops at the first failure needs no correction; the levels of all rules and strata
-are corrected by their number. A stratum without enough labels rejects nothing.
+come from documents with a quality label: per stratum (language), the cutoffs of all rules
+are added one by one to a joint setting, and a setting stands if an exact binomial test
+shows that it rejects less than the allowed rate of good documents. A sequence of tests
+that stops at the first failure needs no correction; the level is corrected by the number
+of sequences. Strata with too few labels for a test of their own are tested as one.
 Everything is a column expression or a grouped aggregate.
 """
 
@@ -22,7 +22,7 @@ from starloom.operators.joins import bounded_broadcast
 
 WINDOW = 5
 MIN_WORDS = 10
-#: Good documents that all rules together may reject, and the chance that a cutoff breaks this.
+#: Share of good documents that all rules together may reject, and the chance that any stratum's cutoffs break this.
 MAX_FALSE_REJECTION, RISK = 0.05, 0.05
 #: Scores and their cutoffs, mildest first.
 RULES = {
@@ -98,26 +98,52 @@ def binomial_tail(hits: Column, trials: Column, rate: Column) -> Column:
     return F.when(hits >= trials * rate, F.lit(1.0)).otherwise(F.aggregate(terms, start, add, lambda state: state["sum"]))
 
 
+def _pooled(sizes: DataFrame, max_false_rejection: float, risk: float) -> DataFrame:
+    """(stratum, pool, level): small strata share the pool NULL; ``level`` is the risk that each pool's tests may take.
+
+    A stratum is small if its good documents could not pass the test even with none rejected.
+    Only their number decides, never their scores.
+    """
+    everywhere = Window.partitionBy()
+    needed = F.log(risk / F.count("*").over(everywhere)) / math.log(1 - max_false_rejection)
+    pools = sizes.withColumn("pool", F.when(F.col("n") >= needed, F.col("stratum")))
+    tests = F.count("pool").over(everywhere) + F.max(F.col("pool").isNull().cast("int")).over(everywhere)
+    return pools.select("stratum", "pool", (risk / tests).alias("level"))
+
+
 def certified_cutoffs(scored: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, risk: float = RISK) -> DataFrame:
     """(stratum, cutoffs): per stratum an array with a cutoff per rule, NULL where no cutoff is safe.
 
-    ``scored`` has the stratum and the array of scores of documents labelled good.
+    ``scored`` has the stratum, the array of scores, and whether the document is labelled good.
+    The other documents set the order in which cutoffs are added: those that reject few
+    come first, so a rule that does not suit a stratum holds up no other. As they take no part in the
+    tests, the order leaves these valid. Strata without a good document are left out.
     """
     grid = F.array(*[F.array(*map(F.lit, cutoffs)) for _, cutoffs in RULES.values()])
-    levels = scored.select("stratum", F.posexplode(F.arrays_zip("scores", grid.alias("grid"))).alias("rule", "own")).select(
-        "stratum", "rule", F.col("own.grid").alias("grid"), F.size(F.filter("own.grid", lambda c: F.col("own.scores") >= c)).alias("passed"))
-    counts = levels.groupBy("stratum", "rule", "grid", "passed").agg(F.count("*").alias("n"))
-    # a document that passes k cutoffs is rejected by the last k of the sequence
-    tried = counts.groupBy("stratum", "rule", "grid").agg(F.sum("n").alias("trials"), F.collect_list(F.struct("passed", "n")).alias("by_level"))
-    tried = tried.select("*", F.posexplode("grid").alias("step", "cutoff")).withColumn(
-        "hits", total(F.transform("by_level", lambda x: F.when(x["passed"] >= F.size("grid") - F.col("step"), x["n"]).otherwise(0))))
-    strata = scored.select("stratum").distinct().agg(F.count("*").alias("strata"))
-    level = risk / (len(RULES) * F.greatest("strata", F.lit(1)))
-    share = F.lit(max_false_rejection / len(RULES))
-    tested = tried.crossJoin(F.broadcast(strata)).withColumn("safe", binomial_tail(F.col("hits").cast("double"), F.col("trials").cast("double"), share) <= level)
-    so_far = Window.partitionBy("stratum", "rule").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    chosen = tested.withColumn("safe", F.min("safe").over(so_far)).groupBy("stratum", "rule").agg(F.min(F.when(F.col("safe"), F.col("cutoff"))).alias("cutoff"))
-    return chosen.groupBy("stratum").agg(F.transform(F.array_sort(F.collect_list(F.struct("rule", "cutoff"))), lambda x: x["cutoff"]).alias("cutoffs"))
+    # per rule, the first cutoff that rejects the document; the number of cutoffs if none does
+    first = F.zip_with("scores", grid, lambda score, own: F.size(F.filter(own, lambda c: ~F.coalesce(score >= c, F.lit(False)))))
+    counts = stored(scored.select("stratum", "good", first.alias("first")).groupBy("stratum", "good", "first").agg(F.count("*").alias("n")))
+    pools = _pooled(counts.where("good").groupBy("stratum").agg(F.sum("n").alias("n")), max_false_rejection, risk)
+    pools = bounded_broadcast(stored(pools), MAX_STRATA)
+    seen = counts.join(pools, "stratum").groupBy("pool", "level", "good", "first").agg(F.sum("n").alias("n")).groupBy("pool", "level").agg(
+        F.collect_list(F.struct("good", "first", "n")).alias("seen"))
+
+    steps = F.array(*[F.struct(F.lit(step).alias("step"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"))
+                      for rule, (_, cutoffs) in enumerate(RULES.values()) for step, cutoff in enumerate(cutoffs)])
+    rejects = lambda x, s: F.get(x["first"], s["rule"]) <= s["step"]
+    count = lambda found: total(F.transform(found, lambda x: x["n"]))
+    others, good = F.filter("seen", lambda x: ~x["good"]), F.filter("seen", lambda x: x["good"])
+    order = F.array_sort(F.transform(steps, lambda s: F.struct(
+        count(F.filter("others", lambda x: rejects(x, s))).alias("n"), s["step"].alias("step"), s["rule"].alias("rule"), s["cutoff"].alias("cutoff"))))
+    tried = seen.select("pool", "level", others.alias("others"), good.alias("tested")).select(
+        "pool", "level", "tested", count(F.col("tested")).alias("trials"), order.alias("order")).select("*", F.posexplode("order").alias("place", "last"))
+    hits = count(F.filter("tested", lambda x: F.exists(F.slice("order", F.lit(1), F.col("place") + 1), lambda s: rejects(x, s))))
+    tested = tried.select("pool", "level", "place", "last", "trials", hits.alias("hits")).withColumn(
+        "safe", binomial_tail(F.col("hits").cast("double"), F.col("trials").cast("double"), F.lit(max_false_rejection)) <= F.col("level"))
+    so_far = Window.partitionBy("pool").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = tested.withColumn("safe", F.min("safe").over(so_far)).groupBy("pool").agg(F.array(*[
+        F.min(F.when(F.col("safe") & (F.col("last.rule") == rule), F.col("last.cutoff"))) for rule in range(len(RULES))]).alias("cutoffs"))
+    return pools.join(chosen.withColumnRenamed("pool", "_pool"), F.col("pool").eqNullSafe(F.col("_pool"))).select("stratum", "cutoffs")
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
@@ -133,8 +159,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     measured = stored(measure(rows).withColumn("text_hash", F.xxhash64("text")).drop("text"))
     measured = measured.withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 20 * n_words")).withColumn(
         "scores", F.array(*[F.expr(score).cast("double") for score, _ in RULES.values()])).withColumn("stratum", F.coalesce("stratum", F.lit("")))
-    good = labels.where(F.col(quality_col) == 1).select(F.col(id_col).alias("id")).distinct()
-    cutoffs = stored(certified_cutoffs(measured.where(~F.col("base_failed")).join(good, "id", "left_semi").select("stratum", "scores")))
+    good = labels.where(F.col(quality_col) == 1).select(F.col(id_col).alias("id"), F.lit(True).alias("good")).distinct()
+    cutoffs = stored(certified_cutoffs(measured.where(~F.col("base_failed")).join(good, "id", "left").select(
+        "stratum", "scores", F.coalesce("good", F.lit(False)).alias("good"))))
     rejected = F.exists(F.arrays_zip("scores", "cutoffs"), lambda x: F.coalesce(x["scores"] >= x["cutoffs"], F.lit(False)))
     judged = measured.join(bounded_broadcast(cutoffs, MAX_STRATA), "stratum", "left")
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

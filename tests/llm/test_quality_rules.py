@@ -60,3 +60,24 @@ def test_only_safe_cutoffs_are_used(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality_rules.judge(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_small_strata_are_certified_together(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(30))
+    rows = [(i, prose(), ("en", "de", "fr", "es")[i % 4 if i < 160 else 0]) for i in range(300)]  # 180 in English, 40 in each other language
+    rows += [(i, prose().replace(" ", "*** "), ("en", "de", "fr", "es", "it")[i % 5]) for i in range(300, 320)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                              spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")).collect()
+    # nothing is known about good documents in Italian
+    assert {r.doc_id for r in got if r.kept} == {*range(300), *[i for i in range(300, 320) if i % 5 == 4]}
+
+
+def test_an_unsuitable_rule_does_not_hold_up_the_others(spark):
+    rng = random.Random(5)
+    prose = lambda: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(30))
+    rows = [(i, prose().replace(" ", " ######## "), "en") for i in range(400)]  # symbols are usual here
+    rows += [(i, prose().replace("w", "W" * 60), "en") for i in range(400, 410)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                              spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(400))
