@@ -12,6 +12,7 @@ Everything is a column expression or a grouped aggregate.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from starloom.llm.storage import stored
 from starloom.operators.joins import bounded_broadcast
 
 WINDOW = 5
+PACKED_WORDS = 1 << 15
 MIN_WORDS = 10
 #: Share of good documents that all rules together may reject, and the chance that any stratum's cutoffs break this.
 MAX_FALSE_REJECTION, RISK = 0.05, 0.05
@@ -38,23 +40,34 @@ MAX_STRATA = 100_000
 def repeated_words(hashes: Column) -> Column:
     """Words that lie in a run of five words found twice or more, from the hash of each word.
 
-    Runs are sorted as numbers that end in the run's place; the fewer words, the more bits the hash keeps.
+    Runs are sorted by hash. Up to ``PACKED_WORDS`` words, hash and place share one number, which sorts
+    faster; the fewer words, the more bits the hash keeps. Longer texts keep the whole hash beside the place.
     """
-    def run(words_: Column, keep: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(words_) - WINDOW), lambda i: F.xxhash64(
-            *[F.get(words_, i + k) for k in range(WINDOW)]).bitwiseAND(F.bitwise_not(keep)).bitwiseOR(i.cast("long")))
+    def run_hash(words_: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(words_, i + k) for k in range(WINDOW)])
 
-    def places(runs: Column, keep: Column) -> Column:
-        same = lambda x, y: F.coalesce(x.bitwiseXOR(y).bitwiseAND(F.bitwise_not(keep)) == 0, F.lit(False))
-        twice = F.filter(runs, lambda x, i: same(x, F.get(runs, i + 1)) | same(x, F.get(runs, i - 1)))
-        return F.array_sort(F.transform(twice, lambda x: x.bitwiseAND(keep)))
+    def starts(words_: Column) -> Column:
+        return F.sequence(F.lit(0), F.size(words_) - WINDOW)
 
-    def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda x, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(starts, i + 1) - x, F.lit(WINDOW)))))
+    def twice(runs: Column, same: Callable[[Column, Column], Column]) -> Column:
+        equal = lambda x, y: F.coalesce(same(x, y), F.lit(False))
+        return F.filter(runs, lambda x, i: equal(x, F.get(runs, i + 1)) | equal(x, F.get(runs, i - 1)))
 
-    keep = F.when(F.size(hashes) < 1 << 10, F.lit((1 << 10) - 1)).when(F.size(hashes) < 1 << 15, F.lit((1 << 15) - 1)).otherwise(F.lit((1 << 30) - 1)).cast("long")
-    counted = let(keep, lambda k: let(F.array_sort(run(hashes, k)), lambda runs: let(places(runs, k), covered)))
-    return F.when(F.size(hashes) < WINDOW, F.lit(0).cast("long")).otherwise(counted)
+    def packed(words_: Column, keep: Column) -> Column:
+        runs = F.array_sort(F.transform(starts(words_), lambda i: run_hash(words_, i).bitwiseAND(F.bitwise_not(keep)).bitwiseOR(i.cast("long"))))
+        same = lambda x, y: x.bitwiseXOR(y).bitwiseAND(F.bitwise_not(keep)) == 0
+        return let(runs, lambda own: F.array_sort(F.transform(twice(own, same), lambda x: x.bitwiseAND(keep))))
+
+    def whole(words_: Column) -> Column:
+        runs = F.sort_array(F.transform(starts(words_), lambda i: F.struct(run_hash(words_, i).alias("hash"), i.cast("long").alias("place"))))
+        return let(runs, lambda own: F.array_sort(F.transform(twice(own, lambda x, y: x["hash"] == y["hash"]), lambda x: x["place"])))
+
+    def covered(places: Column) -> Column:
+        return total(F.transform(places, lambda x, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(places, i + 1) - x, F.lit(WINDOW)))))
+
+    keep = F.when(F.size(hashes) < 1 << 10, F.lit((1 << 10) - 1)).otherwise(F.lit(PACKED_WORDS - 1)).cast("long")
+    places = F.when(F.size(hashes) <= PACKED_WORDS, let(keep, lambda k: packed(hashes, k))).otherwise(whole(hashes))
+    return F.when(F.size(hashes) < WINDOW, F.lit(0).cast("long")).otherwise(let(places, covered))
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -32,6 +32,12 @@ def test_counts_equal_plain_python(spark):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == counts(text), repr(text)[:80]
 
 
+def test_runs_of_a_very_long_text_do_not_match_by_chance(spark):
+    docs = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(600_000)), lambda i: i.cast("string")), " ").alias("text"))
+    twice = docs.select(F.concat("text", F.lit(" 7 8 9 10 11 12")).alias("text"))
+    assert [r.n_repeat_words for r in quality_rules.measure(docs.union(twice)).collect()] == [0, 12]
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10, 0.1), (3, 100, 0.05), (0, 1550, 0.004), (40, 6000, 0.01), (7, 8, 0.9)]
     rows = spark.createDataFrame([tuple(map(float, c)) for c in cases], "x double, n double, a double")
