@@ -3,8 +3,9 @@
 The text of a page is cut into blocks, each with its path of tags from the root. Text
 length and punctuation are added up per path, smoothed over neighbouring blocks, fused
 into one score and compared with the page's own threshold; paths above it are content.
+So is everything else in the element that holds the content, unless it is mostly links.
 Regions whose tags or class names say that they are menus, notices, forms or comments
-never count.
+do not count, but a class name is not believed of a region that holds the article.
 """
 
 from __future__ import annotations
@@ -32,34 +33,50 @@ AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|foot|masthead|site-?header|"
     r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|"
     r"comments?|comment-?list|replies|disqus|complementary|contentinfo|navigation|dialog)(?:$|[\s_-])", re.I)
+#: Words of such attributes that mark what readers or others add to an article, however long it is.
+ADDED_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|comment-?list|replies|reply|disqus|related|recommended|ads?|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b(?!\s*=)""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 #: Elements that an opening tag of the same kind closes; any block closes an open paragraph.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
+@dataclass
+class Element:
+    """An open element; ``around`` tells that it or one above it surrounds the article by its tag."""
+    name: str
+    number: int
+    around: bool
+    regions: tuple[int, ...]  # this element and those above it that surround the article by their names
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
+    holders: tuple[int, ...]  # numbers of the elements that hold the block's own one
     text: str
     linked: int
     around: bool
+    regions: tuple[int, ...]
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order; white space inside a block is one space, character references are decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open elements; whether they are around the article
+    stack: list[Element] = []
+    added: dict[int, bool] = {}  # regions marked by names; whether others than the author fill them
+    holding: set[int] = set()  # those with an article or main element inside
     parts: list[str] = []
-    linked, links, at = 0, 0, 0
+    linked, links, at, opened = 0, 0, 0, 0
 
     def close_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                path = tuple([name for name, _ in stack if name not in INLINE])
-                blocks.append(Block(path, text, linked, bool(stack) and stack[-1][1]))
+                own = [e for e in stack if e.name not in INLINE]
+                blocks.append(Block(tuple([e.name for e in own]), tuple([e.number for e in own[:-1]]), text, linked,
+                                    bool(stack) and stack[-1].around, stack[-1].regions if stack else ()))
             parts.clear()
         linked = 0
 
@@ -80,8 +97,8 @@ def blocks_of(page: str) -> list[Block]:
             close_block()
         if match[1]:
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    links -= sum(tag == "a" for tag, _ in stack[depth:])
+                if stack[depth].name == name:
+                    links -= sum(e.name == "a" for e in stack[depth:])
                     del stack[depth:]
                     break
         elif name in RAW:
@@ -90,24 +107,56 @@ def blocks_of(page: str) -> list[Block]:
         elif name not in VOID and not match[3].endswith("/"):
             if name not in INLINE:
                 depth = len(stack)
-                while depth and stack[depth - 1][0] in INLINE:
+                while depth and stack[depth - 1].name in INLINE:
                     depth -= 1
-                if depth and (stack[depth - 1][0] == "p" or stack[depth - 1][0] == name in SELF_CLOSING):
-                    links -= sum(tag == "a" for tag, _ in stack[depth:])
+                if depth and (stack[depth - 1].name == "p" or stack[depth - 1].name == name in SELF_CLOSING):
+                    links -= sum(e.name == "a" for e in stack[depth:])
                     del stack[depth - 1:]
             links += name == "a"
-            stack.append((name, bool(stack and stack[-1][1]) or _is_around(name, match[3], stack)))
+            opened += 1
+            regions, names = stack[-1].regions if stack else (), _names(match[3])
+            if name in ("article", "main"):
+                if not ADDED_NAMES.search(names):
+                    holding.update(regions)
+            elif name not in ("html", "body") and AROUND_NAMES.search(names):
+                regions += (opened,)
+                added[opened] = bool(ADDED_NAMES.search(names))
+            stack.append(Element(name, opened, bool(stack and stack[-1].around) or _is_around(name, match[3], stack), regions))
     add_text(len(page))
     close_block()
+    _believe_names(blocks, added, holding)
     return blocks
 
 
-def _is_around(name: str, attributes: str, stack: list[tuple[str, bool]]) -> bool:
-    if name in AROUND or name == "header" and not any(tag in ("article", "main") for tag, _ in stack):
+def _believe_names(blocks: list[Block], added: dict[int, bool], holding: set[int]) -> None:
+    """Marks the blocks of regions whose names say that they surround the article, except regions that hold it.
+
+    Those have an article or main element inside, or most of the page's text outside links. What
+    readers add can be longer than the article, so such a region must hold nearly all of the text.
+    """
+    lengths, whole = defaultdict(int), 0
+    for block in blocks:
+        if not block.around:
+            own = max(len(block.text) - block.linked, 0)
+            whole += own
+            for region in block.regions:
+                lengths[region] += own
+    believed = {region for region in added if region not in holding and lengths[region] <= (0.9 if added[region] else 0.5) * whole}
+    for block in blocks:
+        block.around = block.around or not believed.isdisjoint(block.regions)
+
+
+def _names(attributes: str) -> str:
+    """The values of the attributes that name an element's purpose."""
+    return " ".join([found[1].strip("\"'") for found in ATTRIBUTE.finditer(attributes) if found[1]]) if attributes else ""
+
+
+def _is_around(name: str, attributes: str, stack: list[Element]) -> bool:
+    if name in AROUND or name == "header" and not any(e.name in ("article", "main") for e in stack):
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return any(found[2] or AROUND_NAMES.search(found[1].strip("\"'")) for found in ATTRIBUTE.finditer(attributes))
+    return any(found[2] for found in ATTRIBUTE.finditer(attributes))
 
 
 def smoothed(values: list[float]) -> list[float]:
@@ -131,9 +180,11 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
 def main_text(page: str, strictness: float = 0.1) -> str:
     """The article's blocks joined by line breaks; ``strictness`` times the mean path score is the threshold.
 
-    If the page has an article or main element, only the paths inside it compete. Blocks
-    beside a content path, such as headings and one-word paragraphs, belong to it unless
-    most of their text is links.
+    If the page has an article or main element, only the paths inside it compete, and it is the
+    root of the content. Otherwise that is the innermost element with most of the text on content
+    paths. Blocks below the root, such as headings, list items and table cells, belong to the
+    content however short they are, and so do blocks beside a content path, unless most of
+    their text is links.
     """
     blocks = [b for b in blocks_of(page) if not b.around]
     root = next((tag for tag in ("article", "main") if any(tag in b.path for b in blocks)), None)
@@ -144,10 +195,16 @@ def main_text(page: str, strictness: float = 0.1) -> str:
         return ""
     threshold = strictness * sum(scores[b.path] for b in blocks) / len(blocks)
     content = {path for path, score in scores.items() if score >= threshold}
-    holders = {path[:-1] for path in content}
-    if root:
-        holders |= {path[:depth] for path in content for depth in range(path.index(root) + 1, len(path))}
-    return "\n".join([b.text for b in blocks if b.path in content or b.path[:-1] in holders and b.linked < 0.5 * len(b.text)])
+    beside = {path[:-1] for path in content}
+    held = defaultdict(int)
+    for block in blocks:
+        if block.path in content:
+            for holder in block.holders:
+                held[holder] += len(block.text)
+    most = 0.5 * sum(len(b.text) for b in blocks if b.path in content)
+    home = max((holder for holder, length in held.items() if length > most), default=None)
+    return "\n".join([b.text for b in blocks if b.path in content or b.linked < 0.5 * len(b.text) and (
+        root or home in b.holders or b.path[:-1] in beside)])
 
 
 def extract_pages(pages: DataFrame, key_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

@@ -96,3 +96,14 @@ def test_languages_of_held_out_and_mixed_texts(spark, sf001):
     odd = [(1, None), (2, ""), (3, "12 … !"), (None, "the and of that with")]
     rows = language_mix.predict_languages(spark.createDataFrame(odd, "doc_id long, text string").coalesce(1), names, table).collect()
     assert [r.lang_pred for r in rows] == ["und", "und", "und", "en"] and all(0 <= r.score <= 1 for r in rows)
+def test_main_text_keeps_short_parts_and_articles_in_named_regions():
+    prose = "A sentence, with words; and more of them: always. " * 10
+    body = f"<h2>Title</h2>{f'<p>{prose}</p>' * 6}<ul>{'<li>Fifteen letters</li>' * 5}</ul><table><tr><td>7</td><td>kg</td></tr></table>"
+    want = "\n".join(["Title", *[prose.strip()] * 6, *["Fifteen letters"] * 5, "7", "kg"])
+    menu = "<ul><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul>"
+    comments = f"<div id=comments><article class=comment-body><p>{prose * 3}</p></article></div>"
+    for page in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div class=text>{body}</div>", f"<div class='page has-sidebar'><article>{body}</article></div>",
+                 f"<div class=no-sidebar><div>{body}</div><div class=sidebar>Other things, too.</div></div>"):
+        assert html_text.main_text(f"<body>{menu}{page}{comments}<div class=footer>Imprint</div>") == want, page[:40]
+
+
