@@ -22,8 +22,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 over one or more lines, as in armoured key files; text may follow on the next line.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: First characters of base64 that may hold a DER structure, an OpenSSH key or a whole key file.
+ENCODED = re.compile(r"(?:M(?=[A-P])|b(?=3BlbnNzaC1rZXkt)|L(?=S0tLS1CRUdJT))(?=[A-Za-z0-9+/_-]{39})")
+#: What may lie between two lines of base64: blanks and line breaks, also written ones as in JSON strings.
+GAP = re.compile(r"(?:[\x20\t\r\n]|\\+[rnt])+")
+#: Standard or URL-safe base64 over one or more lines; text may follow after it.
+BASE64 = re.compile(rf"[A-Za-z0-9+/_-]+(?:{GAP.pattern}[A-Za-z0-9+/_-]+)*")
+#: Lines of base64 with nothing but a line break between them.
+PLAIN_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*")
+KEY_FILE_END = re.compile(rb"-----END [A-Z0-9 ]+-----(?:\r?\n)*")
 LONG_HEX = re.compile(r"(?:[0-9a-f]{2}){24,}", re.I | re.A)
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "signed_token", "private_key")
@@ -96,23 +103,62 @@ def decode_base64(text: str) -> bytes:
     return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
 
 
-def encoded_key_length(run: str) -> int:
-    """Characters of ``run`` that encode a private key, which the length in its header tells; 0 if none does."""
-    digits = re.sub(r"[\r\n=]", "", run)
+def openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key that ``data`` starts with; 0 if it is cut off."""
+    at = len(OPENSSH)
+    for _ in range(3):  # cipher, key derivation, its options
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    keys = int.from_bytes(data[at:at + 4], "big")
+    at += 4
+    for _ in range(keys + 1):  # public keys, private part
+        if at + 4 > len(data):
+            return 0
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at if at <= len(data) else 0
+
+
+def encoded_key_end(text: str, start: int) -> int:
+    """End of the base64 from ``start`` on that encodes a private key or a file with one; 0 if it encodes neither."""
+    head = decode_base64(text[start:start + 40])
+    if head[0] == 0x30 and head[2 + (head[1] & 0x7F if head[1] > 0x80 else 0):][:1] not in (b"\x02", b"\x30"):
+        return 0
+    run = BASE64.match(text, start)[0]
+    digits = GAP.sub("", run)
     data = decode_base64(digits[:len(digits) - (len(digits) % 4 == 1)])
     if data.startswith(OPENSSH):
-        return len(run)
-    width = data[1] & 0x7F if data[1] > 0x80 else 0
-    size = 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
-    if not is_private_key(data[:size]):
-        return 0
-    needed = -(-size * 4 // 3)
-    for line in re.finditer(r"[^\r\n]+", run):
-        if needed <= len(line[0]):
-            end = line.start() + needed
-            return end + len(run[end:end + 2]) - len(run[end:end + 2].lstrip("="))
-        needed -= len(line[0])
-    return 0
+        size = openssh_size(data)
+        if not size:
+            return PLAIN_LINES.match(text, start).end()
+    elif data[0] == 0x30:
+        width = data[1] & 0x7F if data[1] > 0x80 else 0
+        size = 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
+        if not is_private_key(data[:size]):
+            return 0
+    else:
+        ends = [m.end() for m in KEY_FILE_END.finditer(data)]
+        size = ends[-1] if ends else len(data)
+        if not key_spans(data[:size].decode("latin-1")):
+            return 0
+    needed, at = -(-size * 4 // 3), 0
+    for gap in GAP.finditer(run):
+        if needed <= gap.start() - at:
+            break
+        needed -= gap.start() - at
+        at = gap.end()
+    end = start + at + needed
+    return end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip("="))
+
+
+def key_spans(text: str) -> list[Span]:
+    """Start, kind and end of private keys in base64."""
+    spans, done = [], 0
+    for match in ENCODED.finditer(text):
+        start = match.start()
+        inside = start and re.match(r"[A-Za-z0-9+/]", text[start - 1]) and not re.search(r"\\[rnt]\Z", text[max(start - 2, 0):start])
+        if start >= done and not inside and (end := encoded_key_end(text, start)):
+            spans.append((start, 4, end))
+            done = end
+    return spans
 
 
 def base_spans(text: str) -> list[Span]:
@@ -131,8 +177,7 @@ def confirmed_spans(text: str) -> list[Span]:
     spans = []
     if "eyJ" in text:
         spans += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    spans += [(m.start(), 4, m.start() + size) for m in BASE64.finditer(text) if (size := encoded_key_length(m[0]))]
-    return spans + [(m.start(), 4, m.end()) for m in LONG_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
+    return spans + key_spans(text) + [(m.start(), 4, m.end()) for m in LONG_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
 
 
 def describe(spans: list[Span]) -> str:

@@ -75,6 +75,25 @@ def test_secrets_are_found_by_pattern_and_structure(spark):
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
+def test_private_keys_are_found_however_their_lines_are_joined():
+    # all keys here are made up for the test
+    number = der(2, b"\x01\xfb\xef\xbe" * 15)
+    data = der(0x30, der(2, b"\0") + number * 8)
+    string = lambda value: len(value).to_bytes(4, "big") + value
+    openssh = secret_scan.OPENSSH + string(b"none") * 2 + string(b"") + (1).to_bytes(4, "big") + string(b"p" * 51) + string(b"k" * 150)
+    for raw in (data, openssh):
+        key = base64.b64encode(raw).decode()
+        lines = [key[i:i + 64] for i in range(0, len(key), 64)]
+        armour = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n"
+        whole_file = base64.b64encode(armour.encode()).decode()
+        for own in ("\n".join(lines), "\\n".join(lines), "\\r\\n".join(lines), "\n    ".join(lines), " \r\n\t".join(lines), " ".join(lines),
+                    base64.urlsafe_b64encode(raw).decode(), whole_file):
+            for before, after in (("KEY-----\\n", "\\n-----END"), ("key: |\n    ", "\n    next words"), ('"', '"'), ("M" * 50 + "\n", "\n-----END")):
+                assert secret_scan.confirmed_spans(before + own + after) == [(len(before), 4, len(before + own))], (own[:80], before)
+    public = base64.b64encode(der(0x30, der(0x30, der(6, b"\1\2")) + der(3, b"\1" * 90))).decode()
+    assert secret_scan.confirmed_spans(public) == secret_scan.confirmed_spans(base64.b64encode(f"-----BEGIN PUBLIC KEY-----\n{public}".encode()).decode()) == []
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     prose = "A sentence with words, and &amp; more of them. Another one, too."
     plain = prose.replace("&amp;", "&")
