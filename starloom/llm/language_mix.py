@@ -24,8 +24,9 @@ STEPS = 10
 UNKNOWN = "und"
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
-_LETTERS = np.zeros(256, dtype=bool)
-_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_ASCII_LETTERS = np.zeros(256, dtype=bool)
+_ASCII_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+_LETTERS = _ASCII_LETTERS | (np.arange(256) >= 128)
 
 
 def gram_buckets(texts: TextSlice) -> np.ndarray:
@@ -128,9 +129,9 @@ def predict_languages(docs: DataFrame, names: list[str], table: np.ndarray, id_c
                 ids, column = batch.column(0).slice(texts.first, len(texts)), batch.column(1)
                 start, _, before = word_bounds(texts, _LETTERS)
                 sizes = np.diff(before)
-                known = np.flatnonzero(sizes)
-                for i in known:  # texts in other scripts' punctuation have such bytes, but no letter
-                    if sizes[i] < 4 and not any(map(str.isalpha, column[texts.first + i].as_py())):
+                latin = np.concatenate([[0], np.cumsum(_ASCII_LETTERS[texts.data])])[texts.offsets]
+                for i in np.flatnonzero((sizes > 0) & (np.diff(latin) == 0)):  # signs and digits beyond ASCII have such bytes, but are no letters
+                    if not any(map(str.isalpha, column[texts.first + i].as_py())):
                         sizes[i] = -1
                 known = np.flatnonzero(sizes > 0)
                 langs, scores, mixes = [UNKNOWN] * len(texts), np.zeros(len(texts)), [""] * len(texts)

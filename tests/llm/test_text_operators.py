@@ -107,14 +107,6 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [(r.text, r.n_chars) for r in html_text.extract_pages(rows).collect()] == [(text, len(text)) for text in want]
 
 
-def test_languages_of_held_out_and_mixed_texts(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
-    names, table = language_mix.learn_languages(docs.where("doc_id % 5 != 0"), "lang", "text")
-    found = language_mix.predict_languages(docs.where("doc_id % 5 = 0"), names, table).join(docs, "doc_id").collect()
-    assert sum(r.lang == r.lang_pred for r in found) > 0.97 * len(found)
-    odd = [(1, None), (2, ""), (3, "12 … !"), (None, "the and of that with")]
-    rows = language_mix.predict_languages(spark.createDataFrame(odd, "doc_id long, text string").coalesce(1), names, table).collect()
-    assert [r.lang_pred for r in rows] == ["und", "und", "und", "en"] and all(0 <= r.score <= 1 for r in rows)
 def test_main_text_keeps_short_parts_and_articles_in_named_regions():
     prose = "A sentence, with words; and more of them: always. " * 10
     body = f"<h2>Title</h2>{f'<p>{prose}</p>' * 6}<ul>{'<li>Fifteen letters</li>' * 5}</ul><table><tr><td>7</td><td>kg</td></tr></table>"
@@ -126,3 +118,11 @@ def test_main_text_keeps_short_parts_and_articles_in_named_regions():
         assert html_text.main_text(f"<body>{menu}{page}{comments}<div class=footer>Imprint</div>") == want, page[:40]
 
 
+def test_languages_of_held_out_and_mixed_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    names, table = language_mix.learn_languages(docs.where("doc_id % 5 != 0"), "lang", "text")
+    found = language_mix.predict_languages(docs.where("doc_id % 5 = 0"), names, table).join(docs, "doc_id").collect()
+    assert sum(r.lang == r.lang_pred for r in found) > 0.97 * len(found)
+    odd = [(1, None), (2, ""), (3, "12 … !"), (4, "12 € 14 € 15 € 20 € 30 €"), (5, "😀 😀 😀 😀 😀"), (6, "٣ ٤ ٥ ٦ ٧"), (None, "the and of that with")]
+    rows = language_mix.predict_languages(spark.createDataFrame(odd, "doc_id long, text string").coalesce(1), names, table).collect()
+    assert [r.lang_pred for r in rows] == ["und"] * 6 + ["en"] and all(0 <= r.score <= 1 for r in rows)
