@@ -3,11 +3,17 @@
 import random
 import re
 
-from starloom.llm.line_dedup import MIN_NEAR_WORDS, remove_repeated_lines
+from starloom.llm.line_dedup import MIN_NEAR_CHARS, MIN_NEAR_WORDS, remove_repeated_lines
 
 
 def one_edit(x, y):
-    if min(len(x), len(y)) < MIN_NEAR_WORDS or abs(len(x) - len(y)) > 1:
+    if max(len(x), len(y)) < MIN_NEAR_WORDS:
+        x, y = " ".join(x), " ".join(y)
+        if min(len(x), len(y)) < MIN_NEAR_CHARS:
+            return False
+    elif min(len(x), len(y)) < MIN_NEAR_WORDS:
+        return False
+    if abs(len(x) - len(y)) > 1:
         return False
     if len(x) == len(y):
         return sum(a != b for a, b in zip(x, y)) == 1
@@ -54,5 +60,12 @@ def test_remaining_lines_equal_a_direct_search(spark):
     assert sorted(((str(r.doc_id), r.text) for r in got.collect()), key=str) == brute_force(rows)
 
 
+def test_short_lines_are_compared_by_character(spark):
+    lines = ["Copyright 2023 Example Ltd", "Copyright 2024 Example Ltd", "Copyright 2035 Example Ltd", "Step 1", "Step 2", "今天天气很好我们去公园", "今天天气很好我们去花园",
+             "今天天气很好我们去公园😀", "a b c d e f g h", "abcdefgh", "abcdefg"]
+    text = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first().text
+    assert text.split("\n") == [lines[i] for i in (0, 2, 3, 4, 5, 8, 9, 10)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
