@@ -13,9 +13,11 @@ from starloom.llm.html_text import extract_pages
 from starloom.llm.jaccard_join import link_similar_texts
 from starloom.llm.language_mix import learn_languages, predict_languages
 from starloom.llm.line_dedup import remove_repeated_lines
+from starloom.llm.phrases import collocations
 from starloom.llm.quality_rules import judge
 from starloom.llm.repeated_bytes import removal_digests
 from starloom.llm.secret_scan import find_secrets
+from starloom.llm.sequence_packing import pack_documents
 from starloom.llm.token_blocks import token_block_index, write_token_blocks
 
 #: Documents with this remainder are kept out of training, to measure predictions on.
@@ -23,6 +25,8 @@ HELD_OUT_FOLDS = 5
 #: A document is contaminated if at least one word in so many lies in a benchmark window.
 CONTAMINATED_SHARE = 20
 END_OF_DOCUMENT = 2
+#: The id that ends each document in packed sequences, and the tokens in a sequence.
+END_IN_SEQUENCE, SEQUENCE_TOKENS = 1, 4096
 
 
 def _table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -89,3 +93,14 @@ def is_contaminated():
 def repeated_strings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """What is left of every document without byte strings that occur earlier in the corpus."""
     return removal_digests(_table(spark, raw_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, raw_dir, "documents"), tokenizer, END_IN_SEQUENCE, SEQUENCE_TOKENS)
+
+
+def common_phrases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fixed phrases of every language."""
+    return collocations(_table(spark, raw_dir, "documents"))
