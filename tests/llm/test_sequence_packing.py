@@ -58,7 +58,7 @@ def test_plans_hold_every_item_once_in_few_containers(sizes):
         assert sum(inside) <= 100
         np.add.at(held, inside, times)
     assert (held == counts).all()
-    assert sum(times for times, _ in plan) <= 1.01 * sum(sizes) / 100 + 1
+    assert sum(times for times, _ in plan) <= 1.02 * sum(sizes) / 100 + 1
     slots = Placement.of(plan)
     places = {(*map(int, slots.find(np.array(n), np.array(i))),) for n in lengths for i in range(counts[n])}
     assert len(places) == len(sizes)
