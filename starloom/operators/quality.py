@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key is entirely NULL or shared with another row (NULL equal to NULL)."""
-    all_null = reduce(lambda a, b: a & b, [F.col(k).isNull() for k in key])
+def key_violations(df: DataFrame, key: list[str], nullable: bool = False) -> DataFrame:
+    """Rows whose key is shared with another row (NULL equal to NULL) or, unless ``nullable``, has a NULL column."""
+    any_null = F.lit(False) if nullable else reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    bad = F.when(all_null | (F.col("_n") > 1), F.col("_n")).otherwise(0)
+    bad = F.when(any_null | (F.col("_n") > 1), F.col("_n")).otherwise(0)
     return groups.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations"))
 
 
@@ -45,12 +45,13 @@ def check_constraints(tables: dict[str, DataFrame], rules: dict[str, dict]) -> D
     """One row per (table, rule) with its violation count.
 
     ``rules[name]`` holds ``key`` (list), ``not_null`` (list) and optionally
-    ``history`` (natural key list) for type-2 tables.
+    ``history`` (natural key list) for type-2 tables and ``nullable_key`` (true if
+    columns of the key may be NULL).
     """
     parts = []
     for name, spec in rules.items():
         df = tables[name]
-        found = {"key": key_violations(df, spec["key"]),
+        found = {"key": key_violations(df, spec["key"], spec.get("nullable_key", False)),
                  "not_null": not_null_violations(df, spec["not_null"])}
         if spec.get("history"):
             found.update(history_violations(df, spec["history"]))

@@ -44,7 +44,7 @@ def constraint_rules(t: dict[str, DataFrame]) -> dict[str, dict]:
     """Key, not-null and history rules of the ten warehouse tables."""
     return {
         "date_dimension": {"key": ["date_key"], "not_null": _all_but(t["date_dimension"], "holiday_name")},
-        "dim_location": {"key": ["district_id", "country", "state_code", "city"],
+        "dim_location": {"key": ["district_id", "country", "state_code", "city"], "nullable_key": True,
                          "not_null": ["location_key", "country"]},
         "dim_product": {"key": ["source", "source_key", "version"],
                         "not_null": _all_but(t["dim_product"], "category", "price", "valid_to"),

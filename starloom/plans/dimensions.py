@@ -205,8 +205,9 @@ def ship_to_spellings(current_orders: DataFrame) -> DataFrame:
 def destination_locations(spellings: DataFrame, districts: DataFrame, census: DataFrame) -> DataFrame:
     """One row per distinct (country, region, folded city) among ship-to addresses.
 
-    Brazilian destinations that fold to a LOCAL city of the state with that code take
-    the LOCAL spelling, ids and state name; census data is matched on the same fold.
+    Brazilian destinations take the name of the LOCAL state with their code. Those that
+    fold to a LOCAL city of that state also take its spelling and ids; census data is
+    matched on the same fold.
     Others keep their most frequent trimmed spelling.
     """
     keys = ["country", "region", "city_fold"]
@@ -214,21 +215,23 @@ def destination_locations(spellings: DataFrame, districts: DataFrame, census: Da
     w = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("spelling"))
     groups = (per_spelling.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
               .select(*keys, F.col("spelling").alias("top_spelling")))
-    cities = (districts.select("state_id", "state_code", "state_name", "city_id", "city_name").distinct()
+    cities = (districts.select("state_id", "state_code", "city_id", "city_name").distinct()
               .withColumn("_fold", fold_text("city_name"))
               .groupBy("state_code", "_fold")
-              .agg(F.min_by(F.struct("city_id", "city_name", "state_id", "state_name"), F.col("city_id")).alias("l"))
+              .agg(F.min_by(F.struct("city_id", "city_name", "state_id"), F.col("city_id")).alias("l"))
               .select("state_code", F.col("_fold").alias("city_name"), "l"))
     cen = (census.withColumn("_fold", fold_text("city_name"))
            .groupBy("state_code", "_fold")
            .agg(F.min_by(F.struct("census_code", "population", "ref_year"), F.col("census_code")).alias("c"))
            .select("state_code", F.col("_fold").alias("city_name"), "c"))
     brazil = F.col("country") == HOME_COUNTRY
+    states = districts.groupBy(F.col("state_code").alias("region")).agg(F.min("state_name").alias("state_name"))
+    groups = groups.join(states, "region", "left").withColumn("state_name", F.when(brazil, F.col("state_name")))
     joined = normalized_join(groups, cities, [("city_fold", "city_name")], [("region", "state_code")], brazil)
     joined = normalized_join(joined, cen, [("city_fold", "city_name")], [("region", "state_code")], brazil)
     return joined.select(
         F.col("l.state_id").cast("bigint").alias("state_id"), F.col("l.city_id").cast("bigint").alias("city_id"),
-        F.lit(None).cast("bigint").alias("district_id"), F.col("l.state_name").alias("state_name"),
+        F.lit(None).cast("bigint").alias("district_id"), "state_name",
         F.when(F.col("region") != "", F.col("region")).alias("state_code"),
         F.coalesce(F.col("l.city_name"), F.col("top_spelling")).alias("city"),
         F.lit(None).cast("string").alias("city_zone"), F.lit(None).cast("string").alias("district"),

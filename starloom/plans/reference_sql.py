@@ -104,8 +104,7 @@ census_fold AS (SELECT lower(strip_accents(trim(city_name))) AS city_fold, state
   arg_min_null(population, census_code) AS population, arg_min_null(ref_year, census_code) AS ref_year
   FROM s_census GROUP BY ALL),
 local_city AS (SELECT lower(strip_accents(trim(city_name))) AS city_fold, state_code, min(city_id) AS city_id,
-  arg_min_null(city_name, city_id) AS city_name, arg_min_null(state_id, city_id) AS state_id,
-  arg_min_null(state_name, city_id) AS state_name FROM s_districts GROUP BY ALL),
+  arg_min_null(city_name, city_id) AS city_name, arg_min_null(state_id, city_id) AS state_id FROM s_districts GROUP BY ALL),
 spellings AS (SELECT coalesce((SELECT standard FROM xw WHERE label = ship_country), ship_country) AS country,
   coalesce(ship_region, '') AS region, lower(strip_accents(trim(ship_city))) AS city_fold,
   trim(ship_city) AS spelling, count(*) AS n FROM cur_orders WHERE ship_city IS NOT NULL GROUP BY ALL),
@@ -118,7 +117,8 @@ loc_rows AS (
     'Brasil' AS country, c.census_code, c.population, CAST(c.ref_year AS INTEGER) AS population_year
   FROM s_districts d LEFT JOIN census1 c ON c.city_name = d.city_name AND c.state_code = d.state_code
   UNION ALL
-  SELECT CAST(l.state_id AS BIGINT), l.city_id, NULL, l.state_name, nullif(x.region, ''),
+  SELECT CAST(l.state_id AS BIGINT), l.city_id, NULL,
+    CASE WHEN x.country = 'Brasil' THEN (SELECT min(state_name) FROM s_districts s WHERE s.state_code = x.region) END, nullif(x.region, ''),
     coalesce(l.city_name, x.spelling), NULL, NULL, NULL, x.country, c.census_code, c.population,
     CAST(c.ref_year AS INTEGER)
   FROM dest x
@@ -864,3 +864,33 @@ SELECT 'fact_sales' AS fact, drop_reason, count(*) AS lines FROM
   (SELECT * FROM local_reasons UNION ALL SELECT * FROM export_reasons) WHERE drop_reason IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'fact_purchases', drop_reason, count(*) FROM purchase_reasons WHERE drop_reason IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'fact_deliveries', drop_reason, count(*) FROM delivery_reasons WHERE drop_reason IS NOT NULL GROUP BY 2"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = WAREHOUSE_CTES + """,
+baskets AS (SELECT DISTINCT order_no, CAST(product_ref AS BIGINT) AS p FROM fact_sales_final WHERE source = 'LOCAL'),
+alone AS (SELECT p, count(*) AS n FROM baskets GROUP BY p)
+SELECT CAST(a.p AS VARCHAR) AS product_a, CAST(b.p AS VARCHAR) AS product_b, count(*) AS baskets_both,
+  any_value(x.n) AS baskets_a, any_value(y.n) AS baskets_b,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_no) FROM baskets) / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_no = b.order_no AND a.p < b.p JOIN alone x ON x.p = a.p JOIN alone y ON y.p = b.p
+GROUP BY a.p, b.p"""
+
+CUSTOMER_RETENTION_SQL = WAREHOUSE_CTES + """,
+bought AS (SELECT DISTINCT customer_ref, date_trunc('month', sale_date) AS m FROM fact_sales_final WHERE source = 'LOCAL'),
+firsts AS (SELECT customer_ref, min(m) AS c FROM bought GROUP BY ALL),
+periods AS (SELECT unnest(generate_series((SELECT min(m) FROM bought), (SELECT max(m) FROM bought), INTERVAL 1 MONTH)) AS m),
+counted AS (SELECT f.c, p.m, count(*) AS customers, count(b.m) AS active
+  FROM firsts f JOIN periods p ON p.m >= f.c LEFT JOIN bought b ON b.customer_ref = f.customer_ref AND b.m = p.m GROUP BY ALL)
+SELECT strftime(c, '%Y-%m') AS cohort, strftime(m, '%Y-%m') AS period, CAST(date_diff('month', c, m) AS INTEGER) AS months_since,
+  customers, active, CAST(floor((active * 20000 + customers) / (2 * customers)) / 10000 AS DECIMAL(5,4)) AS retention
+FROM counted"""
+
+DELIVERY_DELAYS_BY_DESTINATION_SQL = WAREHOUSE_CTES + CALENDAR_CTES + f""",
+waits AS (SELECT l.country, l.state_code, l.city, d.lead_days, EXISTS (SELECT 1 FROM date_dimension h
+    WHERE h.is_holiday AND h.date BETWEEN d.order_date AND d.ship_date) AS crossed
+  FROM fact_deliveries d LEFT JOIN dim_location l USING (location_key))
+SELECT country, state_code, city, count(*) AS orders, count(lead_days) AS shipped,
+  CAST({_mean('lead_days', 1)} AS DECIMAL(10,1)) AS mean_lead_days,
+  count(lead_days) FILTER (WHERE crossed) AS holiday_orders,
+  CAST({_mean('CASE WHEN crossed THEN lead_days END', 1)} AS DECIMAL(10,1)) AS holiday_lead_days,
+  CAST({_mean('CASE WHEN NOT crossed THEN lead_days END', 1)} AS DECIMAL(10,1)) AS other_lead_days
+FROM waits GROUP BY ALL"""
