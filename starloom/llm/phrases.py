@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from starloom.llm.storage import stored
 from starloom.llm.text_arrays import ByteHasher, mix, text_slices, word_bounds
 
-SHARDS = 4
+#: Parts of the corpus in a cycle; each scan of one adds up all counts so far.
+SHARDS = 2
+#: Bytes of text whose phrases are counted together before they leave a task.
+COUNTED_BYTES = 1 << 23
 #: Phrases share this many marks (a byte each, sent to all tasks) of the scan that made them countable.
 MARKS = 1 << 22
 _SEGMENT = 1 << 12
@@ -52,7 +55,7 @@ def count_shard(docs: DataFrame, marks: np.ndarray, scan: int, counted: range) -
             langs = batch.column(0).dictionary_encode()
             names, codes = langs.dictionary.to_pylist(), np.asarray(langs.indices)
             salts = np.array([hash_text(name) for name in names], dtype=np.uint64)
-            for texts in text_slices(batch.column(1), 1 << 22):
+            for texts in text_slices(batch.column(1), COUNTED_BYTES):
                 start, end, first = word_bounds(texts, _IS_WORD)
                 if not len(start):
                     continue
@@ -95,8 +98,8 @@ def hash_text(text: str) -> int:
     return int.from_bytes(text.encode()[:64].ljust(8, b"\0"), "little") * 0x9E3779B97F4A7C15 % (1 << 64)
 
 
-def newly_reached(phrases: DataFrame) -> list[tuple[int, bytes]]:
-    """Which marks belong to the given phrases, as one bitmap per segment of marks."""
+def reached_marks(phrases: DataFrame) -> list[tuple[int, list[int]]]:
+    """Which marks belong to the given phrases, as places within each segment of marks; at most MARKS numbers."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).dictionary_encode()
@@ -107,7 +110,8 @@ def newly_reached(phrases: DataFrame) -> list[tuple[int, bytes]]:
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(key).astype(np.int64))], names=["mark"])
 
     marks = phrases.select("lang", "size", "a", "b").mapInArrow(places, "mark long").distinct()
-    return marks.groupBy((F.col("mark") / _SEGMENT).cast("int")).agg(F.collect_set((F.col("mark") % _SEGMENT).cast("int"))).collect()
+    segments = marks.groupBy((F.col("mark") / _SEGMENT).cast("int").alias("segment")).agg(F.collect_set((F.col("mark") % _SEGMENT).cast("int")).alias("places"))
+    return stored(segments).collect()  # written first, which frees the shuffled counts at once
 
 
 def count_phrases(docs: DataFrame, threshold: int) -> DataFrame:
@@ -115,19 +119,19 @@ def count_phrases(docs: DataFrame, threshold: int) -> DataFrame:
 
     ``docs`` has columns lang and text. Of rarer phrases, some are missing or counted in part.
     """
-    dealt = stored(docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")), partition_by="shard")
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
     marks, tables, scan = np.full(MARKS, _NEVER, dtype=np.uint8), [], 0
     last = SHARDS  # the scan that completes the youngest countable phrase
     while scan < last:
         scan += 1
         counted = range(1 if scan <= SHARDS else 2, _MOST_WORDS + 1)
-        found = stored(count_shard(dealt.where(F.col("shard") == scan % SHARDS), marks, scan, counted))
+        found = stored(count_shard(docs.where(shard == scan % SHARDS), marks, scan, counted))
         tables.append(found)
         known = tables[0]
         for more in tables[1:]:
             known = known.unionByName(more)
         total = known.groupBy("lang", "size", "a", "b", "c", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-        for segment, places in newly_reached(total.where(F.col("size") < _MOST_WORDS)):
+        for segment, places in reached_marks(total.where(F.col("size") < _MOST_WORDS)):
             here = marks[segment * _SEGMENT:(segment + 1) * _SEGMENT]
             fresh = np.array(places)[here[places] == _NEVER]
             here[fresh] = scan
