@@ -21,7 +21,7 @@ from starloom.llm.text_arrays import ByteHasher, mix, text_slices, word_bounds
 #: Parts of the corpus in a cycle; each scan of one adds up all counts so far.
 SHARDS = 2
 #: Bytes of text whose phrases are counted together before they leave a task.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 #: Phrases share this many marks (a byte each, sent to all tasks) of the scan that made them countable.
 MARKS = 1 << 22
 _SEGMENT = 1 << 12
@@ -124,13 +124,15 @@ def count_phrases(docs: DataFrame, threshold: int) -> DataFrame:
     last = SHARDS  # the scan that completes the youngest countable phrase
     while scan < last:
         scan += 1
-        counted = range(1 if scan <= SHARDS else 2, _MOST_WORDS + 1)
+        counted = range(-(-scan // SHARDS), _MOST_WORDS + 1)  # each size is complete one cycle after the one below
         found = stored(count_shard(docs.where(shard == scan % SHARDS), marks, scan, counted))
         tables.append(found)
         known = tables[0]
         for more in tables[1:]:
             known = known.unionByName(more)
         total = known.groupBy("lang", "size", "a", "b", "c", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+        if counted[0] == _MOST_WORDS:
+            continue  # only the longest phrases are still counted, and no others wait for those
         for segment, places in reached_marks(total.where(F.col("size") < _MOST_WORDS)):
             here = marks[segment * _SEGMENT:(segment + 1) * _SEGMENT]
             fresh = np.array(places)[here[places] == _NEVER]
