@@ -2,14 +2,15 @@
 
 Texts with equal shingle sets are one node. Two sets can only reach the threshold if they
 share enough of their first shingles in a common order, rare ones first, so only those
-are listed. Lists are read in blocks sorted by set size, which skips partners that are
-too small. A set is first compared with its most promising partner alone. Sets that this
+are listed. Lists are sorted by set size and by the shingle's position in the set, and partners
+that the two rule out are skipped. A set is first compared with its most promising partner alone. Sets that this
 links need no further comparison with each other: their answers follow from the partner's.
 Only pairs that are still apart are compared afterwards, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.storage import stored
+from starloom.llm.storage import stored, temporary_tables
 from starloom.llm.text_arrays import ByteHasher, distinct, text_slices, windows, word_bounds
 from starloom.operators.joins import bounded_broadcast
 
@@ -27,8 +28,8 @@ SHINGLE = 5
 BAND = 12
 #: Frequent shingles known to every task, 12 bytes each; the others count as rare.
 FREQUENT = 1 << 20
-#: Texts of a batch that must share a shingle for it to be reported as frequent.
-LOCAL_COUNT = 4
+#: Bits of a shingle's hash that name it while shingles are counted, and shingles counted at once in a task.
+KEY_BITS, COUNTED = 40, 1 << 20
 #: Largest table of row ids that is broadcast.
 BROADCAST_IDS = 2_000_000
 
@@ -69,33 +70,45 @@ def _signature(tokens: np.ndarray) -> int:
 
 
 def summarise_sets(docs: DataFrame) -> DataFrame:
-    """One row per text (id, size, node), and rows (token, count) for shingles that texts of one batch share."""
+    """One row per text: id, text_hash, size and node, the hash of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(_FOLD)
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), hasher))
-            nodes = np.array([_signature(tokens) for tokens in sets], dtype=np.int64)
-            _, firsts = np.unique(nodes, return_index=True)
-            tokens = np.sort(np.concatenate([sets[i] for i in firsts])) if sets else np.zeros(0, dtype=np.uint64)
-            change = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[:len(tokens)])
-            tokens, counts = tokens[change], np.diff(np.append(change, len(tokens)))
-            often = counts >= LOCAL_COUNT
-            tokens, counts, n, m = tokens[often].view(np.int64), counts[often], len(sets), int(often.sum())
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([batch.column(0), pa.nulls(m, batch.column(0).type)]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
-                pa.concat_arrays([pa.array(nodes), pa.array(tokens)]), pa.array([*[None] * n, *counts.tolist()], pa.int64())],
-                names=["id", "size", "key", "shared"])
+            found = [(len(tokens), _signature(tokens)) for tokens in shingle_sets(batch.column(2), hasher)]
+            sizes, nodes = np.array(found, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes), pa.array(nodes)], names=["id", "text_hash", "size", "node"])
+
+    return docs.select("id", "text_hash", "text").mapInArrow(
+        run, f"id {docs.schema['id'].dataType.simpleString()}, text_hash long, size long, node long")
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, size long, key long, shared long")
 
+def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of more than ``BAND`` sets of the whole corpus, sorted, with the power of two below their count.
 
-def frequent_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, ``FREQUENT`` at most, sorted, with the power of two below their count."""
-    counts = summary.where("shared IS NOT NULL").groupBy("key").agg(F.floor(F.log2(F.sum("shared"))).alias("level"))
-    levels = {row.level: row.n for row in counts.groupBy("level").agg(F.count("*").alias("n")).collect()}
+    Of more than ``FREQUENT`` such shingles, the most frequent ones. Shingles are named by
+    the upper ``KEY_BITS`` of their hash.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = ByteHasher(_FOLD), set()
+        for batch in batches:
+            held, size = [], 0
+            for tokens in shingle_sets(batch.column(0), hasher):
+                node = _signature(tokens)
+                if len(tokens) and node not in seen:
+                    seen.add(node)
+                    held.append(tokens)
+                    size += len(tokens)
+                if size >= COUNTED:
+                    yield _counted(held)
+                    held, size = [], 0
+            if held:
+                yield _counted(held)
+
+    every = docs.select("text").mapInArrow(run, "key long, n long").repartition("key")
+    counts = stored(every.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > BAND).select("key", F.floor(F.log2("n")).alias("level")))
     total, lowest = 0, None
-    for level in sorted(levels, reverse=True):
-        total += levels[level]
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += n
         if total > FREQUENT:
             break
         lowest = level
@@ -107,62 +120,83 @@ def frequent_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], found["level"].to_numpy(np.int64)[order]
 
 
+def _counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+    keys = np.sort(np.concatenate(sets) >> np.uint64(64 - KEY_BITS))
+    change = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return pa.RecordBatch.from_arrays([pa.array(keys[change].view(np.int64)), pa.array(np.diff(np.append(change, len(keys))))], names=["key", "n"])
+
+
 def list_entries(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
-    """The first shingles of every set, rare ones first: (token, node, size)."""
+    """The first shingles of every set, rare ones first, with their position in it: (token, node, size, position)."""
     keys, levels = frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, likely = ByteHasher(_FOLD), np.zeros(1 << 20, dtype=bool)
-        likely[keys >> np.uint64(44)] = True
+        likely[keys >> np.uint64(KEY_BITS - 20)] = True
+        seen = set()
         for batch in batches:
-            seen, chosen, nodes, sizes = set(), [], [], []
-            for tokens in shingle_sets(batch.column(1), hasher):
+            chosen, nodes, sizes = [], [], []
+            for tokens in shingle_sets(batch.column(0), hasher):
                 node = _signature(tokens)
                 if node in seen or not len(tokens):
                     continue
                 seen.add(node)
                 maybe = np.flatnonzero(likely[tokens >> np.uint64(44)])
                 if len(maybe):
-                    at = np.minimum(np.searchsorted(keys, tokens[maybe]), len(keys) - 1)
+                    wanted = tokens[maybe] >> np.uint64(64 - KEY_BITS)
+                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                     rank = np.full(len(tokens), -1)
-                    rank[maybe] = np.where(keys[at] == tokens[maybe], levels[at], -1)
+                    rank[maybe] = np.where(keys[at] == wanted, levels[at], -1)
                     tokens = tokens[np.argsort(rank, kind="stable")]
                 chosen.append(tokens[:prefix_length(len(tokens), percent)])
                 nodes.append(node)
                 sizes.append(len(tokens))
             if chosen:
                 lengths = [len(tokens) for tokens in chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.repeat(nodes, lengths)),
-                                                  pa.array(np.repeat(sizes, lengths).astype(np.int32))], names=["token", "node", "size"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.repeat(nodes, lengths)), pa.array(np.repeat(sizes, lengths).astype(np.int32)),
+                    pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))], names=["token", "node", "size", "position"])
+
+    return docs.select("text").mapInArrow(run, "token long, node long, size int, position int")
+
 
-    return docs.select("id", "text").mapInArrow(run, "token long, node long, size int")
+def can_share(size_a, size_b, position_a, position_b, percent: int):
+    """Whether sets with a common shingle at these positions can still share enough.
+
+    At most the shingles before the lower position and after it in the shorter rest are common too.
+    """
+    apart = position_a - position_b
+    most = np.minimum(size_a - np.maximum(apart, 0), size_b - np.maximum(-apart, 0))
+    return most >= needed_overlap(size_a, size_b, percent)
 
 
 def read_lists(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of entries up to ``BAND`` places apart in a list, and the entries of longer lists.
 
     Pair rows are (a, b, size_a, size_b, shared) with ``shared`` lists in common within a
-    batch; ``in_long`` marks those that a long list adds, whose entries hold them too. Entry rows have a token. Lists are sorted by size and read once, in batches that
-    remember the last ``BAND`` + 1 entries.
+    batch; ``in_long`` marks those that a long list adds, whose entries hold them too. Entry rows
+    have a token, with the position in ``size_b``. Lists are sorted by size and position and read
+    once, in batches that remember the last ``BAND`` + 1 entries; partners that size and
+    position rule out are skipped.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, dtype=np.int64) for _ in range(4)]  # token, node, size, place in its list
+        kept = [np.zeros(0, dtype=np.int64) for _ in range(5)]  # token, node, size, position in the set, place in the list
         for batch in batches:
             old = len(kept[0])
-            token, node, size = (np.concatenate([a, column.to_numpy(zero_copy_only=False).astype(np.int64)]) for a, column in zip(kept, batch.columns))
+            token, node, size, position = (np.concatenate([a, column.to_numpy(zero_copy_only=False).astype(np.int64)]) for a, column in zip(kept, batch.columns))
             copies = np.zeros(len(token), dtype=bool)  # of one set, listed by several tasks
             copies[1:] = (token[1:] == token[:-1]) & (node[1:] == node[:-1])
             copies[:old] = False
-            token, node, size = token[~copies], node[~copies], size[~copies]
+            token, node, size, position = token[~copies], node[~copies], size[~copies], position[~copies]
             new = np.arange(len(token)) >= old
             starts = np.concatenate([[True], token[1:] != token[:-1]])[:len(token)]
             first = np.maximum.accumulate(np.where(starts, np.arange(len(token)), 0))
             place = np.arange(len(token)) - first
             if old:
-                place += np.where(first == 0, kept[3][0], 0)
+                place += np.where(first == 0, kept[4][0], 0)
             pairs = []
             for step in range(1, BAND + 1):
-                a = np.flatnonzero((token[step:] == token[:-step]) & new[step:] & (100 * size[:-step] >= percent * size[step:]))
+                a = np.flatnonzero((token[step:] == token[:-step]) & new[step:] & can_share(size[:-step], size[step:], position[:-step], position[step:], percent))
                 pairs.append(np.stack([node[a], node[a + step], size[a], size[a + step], place[a + step] > BAND]))
             pairs = np.concatenate(pairs, axis=1)
             swap = pairs[0] > pairs[1]
@@ -180,12 +214,12 @@ def read_lists(entries: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(token[long_list])]), pa.concat_arrays([pa.array(found[0]), pa.array(node[long_list])]),
                 pa.concat_arrays([pa.array(found[1]), none]), pa.concat_arrays([pa.array(found[2]), pa.array(size[long_list])]),
-                pa.concat_arrays([pa.array(found[3]), none]), pa.concat_arrays([pa.array(shared), none]),
+                pa.concat_arrays([pa.array(found[3]), pa.array(position[long_list])]), pa.concat_arrays([pa.array(shared), none]),
                 pa.concat_arrays([pa.array(found[4] > 0), pa.nulls(m, pa.bool_())])],
                 names=["token", "a", "b", "size_a", "size_b", "shared", "in_long"])
-            kept = [values[-BAND - 1:] for values in (token, node, size, place)]
+            kept = [values[-BAND - 1:] for values in (token, node, size, position, place)]
 
-    return entries.repartition("token").sortWithinPartitions("token", "size", "node").mapInArrow(
+    return entries.repartition("token").sortWithinPartitions("token", "size", "position", "node").mapInArrow(
         run, "token long, a long, b long, size_a long, size_b long, shared long, in_long boolean")
 
 
@@ -222,26 +256,54 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("coalesce(group_a, a) != coalesce(group_b, b)").drop("group_a", "group_b")
 
 
+def _across(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different groups that meet in a list and that size and position allow.
+
+    Lists are cut into blocks of similar sizes; only neighbouring blocks are read together.
+    """
+    width = math.log(100.001 / percent)
+    entries = entries.withColumn("block", F.floor(F.log("size") / width))
+    near = entries.withColumn("block", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)))
+    pairs = entries.alias("l").join(near.alias("r"), F.expr(f"""
+        l.token = r.token AND l.block = r.block AND l.node < r.node AND l.group != r.group
+        AND least(l.size - greatest(l.position - r.position, 0), r.size - greatest(r.position - l.position, 0)) * {100 + percent}
+            >= {percent} * (l.size + r.size)"""))
+    return _promising(pairs.selectExpr("l.node a", "r.node b", "l.size size_a", "r.size size_b", "1L shared"), percent)
+
+
 def link_similar_texts(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, the size of its shingle set, and the smallest id reachable over links.
 
     Two texts are linked when 100 times their common shingles are at least ``percent`` times
     all their shingles. NULL, empty and word-free texts are linked with nothing: their component
-    is their own id. Rows that share an id are linked to whatever any of them is similar
-    to; rows with a NULL id are compared like others and named by the smallest id of
-    their component, NULL if it has none.
+    is their own id. Rows with a NULL or repeated id are compared by their text like others;
+    the smallest id of a component names it, NULL if it has none. ``text_hash`` (xxhash64) tells
+    rows that share an id apart, and ``group`` is equal for linked rows, NULL for those without words.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    summary = stored(summarise_sets(docs))
-    sets = summary.where("shared IS NULL").select("id", "size", F.col("key").alias("node"))
-    found = stored(read_lists(list_entries(docs, frequent_shingles(summary), percent), percent))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    with temporary_tables(docs.sparkSession) as keep:
+        sets = keep(summarise_sets(docs))
+        groups = keep(_groups(docs, sets, percent))
+
+    members = sets.join(groups, "node", "left").withColumn("group", F.when(F.col("size") > 0, F.coalesce("group", "node")))
+    names = members.where("size > 0").groupBy("group").agg(F.min("id").alias("component_id"))
+    return members.join(names, "group", "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "text_hash", "group")
+
+
+def _groups(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, group) of all linked sets."""
+    found = stored(read_lists(list_entries(docs, frequent_shingles(docs), percent), percent))
     near = stored(_promising(found.where("token IS NULL"), percent))  # to link most sets early
     pairs = stored(_promising(found.where("token IS NULL AND NOT in_long"), percent))  # complete for short lists
-    long_lists = found.where("token IS NOT NULL").select("token", F.col("a").alias("node"), F.col("size_a").alias("size"))
+    long_lists = found.where("token IS NOT NULL").select("token", F.col("a").alias("node"), F.col("size_a").alias("size"), F.col("size_b").alias("position"))
 
     nodes = near.select("a").union(near.select("b")).union(long_lists.select("node")).distinct().toDF("node")
-    chosen = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node", "left_semi")
-    texts = stored(docs.join(bounded_broadcast(stored(chosen), BROADCAST_IDS), "id").groupBy("node").agg(F.first("text").alias("text")))
+    chosen = sets.where("size > 0").groupBy("node").agg(F.min(F.struct("text_hash", "id")).alias("row")).join(nodes, "node", "left_semi")
+    chosen = bounded_broadcast(stored(chosen.select("node", F.col("row.text_hash").alias("hash"), F.col("row.id").alias("row_id"))), BROADCAST_IDS)
+    texts = docs.join(chosen, (F.col("text_hash") == F.col("hash")) & F.col("id").eqNullSafe(F.col("row_id")))
+    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")))
 
     best = near.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = stored(similar(best, texts, percent))
@@ -249,14 +311,5 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
 
     entries = long_lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = stored(entries.join(entries.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y"), "token", "left_semi"))
-    across = mixed.alias("l").join(mixed.alias("r"), F.expr(
-        f"l.token = r.token AND l.node < r.node AND l.group != r.group AND 100 * least(l.size, r.size) >= {percent} * greatest(l.size, r.size)"))
-    across = _promising(across.selectExpr("l.node a", "r.node b", "l.size size_a", "r.size size_b", "1L shared"), percent)
-    more = similar(_apart(pairs.select("a", "b"), groups).union(across.select("a", "b")).distinct(), texts, percent)
-    groups = connected_components(links.union(more)).toDF("node", "group")
-
-    members = sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    names = members.where("size > 0").groupBy("group").agg(F.min("id").alias("component_id"))
-    return members.join(names, "group", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    more = similar(_apart(pairs.select("a", "b"), groups).union(_across(mixed, percent).select("a", "b")).distinct(), texts, percent)
+    return connected_components(links.union(more)).toDF("node", "group")

@@ -57,3 +57,23 @@ def test_components_equal_all_pairs(spark):
 
 def test_empty_table(spark):
     assert jaccard_join.link_similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_or_with_shared_ids(spark):
+    """Made-up texts: near copies are linked whatever their ids, and texts that share an id stay apart."""
+    first = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(None, first), (4, first + " more"), (7, other), (7, "nothing like the rest of these texts"), (9, other + " more")]
+    got = jaccard_join.link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got) == [(0, 56, 4), (4, 57, 4), (7, 3, 7), (7, 56, 7), (9, 57, 7)]
+
+
+def test_shared_passage_makes_no_pairs_however_texts_are_dealt(spark):
+    """Made-up texts that share one passage but are not similar: its shingles stay out of the lists."""
+    rng = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(50))
+    rows = [(" ".join(f"{rng.random():.9f}" for _ in range(60)) + " " + passage,) for _ in range(60)]
+    for parts in (1, 60):
+        docs = spark.createDataFrame(rows, "text string").repartition(parts)
+        entries = jaccard_join.list_entries(docs, jaccard_join.frequent_shingles(docs), 80)
+        assert jaccard_join.read_lists(entries, 80).count() == 0
