@@ -61,6 +61,17 @@ def check_constraints(tables: dict[str, DataFrame], rules: dict[str, dict]) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
+def text_lengths(df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Per text column its limit, the greatest length found and the rows above the limit, all from one scan.
+
+    Lengths are characters as stored, blanks included. NULLs pass; a column without values
+    has no greatest length.
+    """
+    found = df.agg(*[F.struct(F.lit(name).alias("column_name"), F.lit(limit).alias("max_length"), F.max(F.length(name)).alias("longest"),
+                              F.count_if(F.length(name) > limit).alias("too_long")).alias(name) for name, limit in limits.items()])
+    return found.select(F.inline(F.array(*limits)))
+
+
 def find_orphans(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, label: str) -> DataFrame:
     """NULL keys and non-NULL keys that match no dimension row, for one foreign key."""
     nulls = fact.agg(F.count_if(F.col(fact_key).isNull()).alias("null_keys"))

@@ -71,6 +71,30 @@ def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.check_constraints(tables, constraint_rules(tables))
 
 
+# Declared lengths of the warehouse's text columns, in characters.
+TEXT_LIMITS: dict[str, dict[str, int]] = {
+    "date_dimension": {"month_name": 15, "weekday_name": 15, "holiday_name": 60},
+    "dim_location": {"state_name": 60, "state_code": 30, "city": 255, "city_zone": 255, "district": 255, "country": 40,
+                     "census_code": 10},
+    "dim_product": {"source": 10, "name": 255, "category": 255},
+    "dim_customer": {"source": 10, "name": 255, "masked_id": 20, "sex": 20, "marital_status": 20, "income_band": 20,
+                     "country": 40},
+    "dim_salesperson": {"name": 120, "title": 60, "city": 40, "country": 40},
+    "dim_supplier": {"source": 10, "name": 255, "city": 60, "country": 40},
+    "dim_carrier": {"name": 80, "phone": 40},
+    "fact_sales": {"order_no": 20, "source": 10, "currency": 3},
+    "fact_purchases": {"purchase_no": 20},
+    "fact_deliveries": {"order_no": 20},
+}
+
+
+def text_length_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Greatest length and overlong values of every warehouse text column with a declared length."""
+    tables = open_warehouse(spark, raw_dir).load_all()
+    return reduce(DataFrame.unionByName, [
+        quality.text_lengths(tables[name], limits).select(F.lit(name).alias("table_name"), "*") for name, limits in TEXT_LIMITS.items()])
+
+
 def reconciliation_pairs(spark: SparkSession, raw_dir: str) -> list[tuple[str, DataFrame, DataFrame]]:
     wh = open_warehouse(spark, raw_dir)
     g = {n: wh.staged_groups(n) for n in RAW_TABLES}

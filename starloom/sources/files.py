@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+
+#: What the reader puts for an unquoted empty field before it becomes NULL; no text field holds it.
+_UNQUOTED_EMPTY = "\x00NULL\x00"
 
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
@@ -30,11 +33,26 @@ def write_table(df: DataFrame, path: str, comments: dict[str, str] | None = None
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";") -> DataFrame:
     """UTF-8 delimited text with a header, columns bound by position to ``schema``.
 
-    An empty field is NULL and a malformed row fails the load instead of being
-    silently dropped; a leading byte-order mark is skipped.
+    Quoted fields may hold separators, doubled quotes and line breaks, and come back as they
+    were written. An unquoted empty field is NULL. A line with missing or surplus fields
+    fails the load, as does a value that does not fit its type, such as a decimal with too many
+    digits. Files are read whole, one task each, so deliver large feeds in several files.
     """
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("mode", "FAILFAST").option("encoding", "UTF-8").option("enforceSchema", True).csv(path))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    decimals = {f.name: f.dataType for f in schema if isinstance(f.dataType, DecimalType)}
+    as_text = StructType([StructField(f.name, StringType() if f.name in decimals else f.dataType) for f in schema])
+    rows = (spark.read.schema(as_text).option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+            .option("nullValue", _UNQUOTED_EMPTY).option("multiLine", True).option("mode", "FAILFAST").option("encoding", "UTF-8")
+            .option("enforceSchema", True).option("columnPruning", False).csv(path))
+    return rows.select(*[_exact_decimal(name, decimals[name]) if name in decimals else F.col(name) for name in schema.names])
+
+
+def _exact_decimal(name: str, kind: DecimalType) -> Column:
+    """The text column as a decimal; a value that would be rounded or does not fit fails the query."""
+    value = F.col(name).try_cast(kind)
+    exact = value == F.col(name).try_cast(DecimalType(38, 18))
+    failure = F.raise_error(F.concat(F.lit(f"{name} does not fit {kind.simpleString()}: "), name)).cast(kind)
+    return F.when(F.col(name).isNull() | exact, value).otherwise(failure).alias(name)
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ";", single_file: bool = True) -> None:

@@ -47,3 +47,16 @@ def test_measure_audit_catches_bad_rows(spark):
         "net decimal(14,2), location_key long, second_date date")
     r = quality.audit_measures(sales).first()
     assert (r.lines, r.gross_errors, r.net_errors, r.local_without_location) == (2, 1, 1, 1)
+
+
+def test_text_lengths_count_planted_values(spark):
+    # Made-up values: blanks and accented characters count as one each.
+    rows = spark.createDataFrame([("abc", None), ("ação ", None), (None, None)], "name string, note string")
+    got = {tuple(r) for r in quality.text_lengths(rows, {"name": 4, "note": 2}).collect()}
+    assert got == {("name", 4, 5, 1), ("note", 2, None, 0)}
+
+
+def test_loaded_texts_keep_their_declared_lengths(spark, sf001):
+    rows = audits.text_length_audit(spark, sf001).collect()
+    assert len(rows) == sum(map(len, audits.TEXT_LIMITS.values()))
+    assert all((r.too_long == 0) == (r.longest is None or r.longest <= r.max_length) for r in rows)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 from decimal import Decimal
 
+import pytest
+
+from starloom.sources.feeds import load_feeds
 from starloom.sources.files import export_csv, read_delimited, write_table
 
 
@@ -31,3 +35,32 @@ def test_report_csv_round_trip(spark, scratch):
         assert fh.readline().strip() == "month_name;revenue;units"
     back = read_delimited(spark, path, "month_name string, revenue decimal(24,2), units bigint")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+# Made-up feed files; the header's wording plays no part.
+CENSUS = 'a;b;c;d;e\n0012;" São; ""João""\r\ndo Sul ";MG;1200;2022\n0013;"";SP;;\n'
+RATES = "day;buy;sell\n2024-01-05;4.912300;4.9\n"
+
+
+def written(folder, name, text):
+    path = os.path.join(folder, f"{name}.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    return path
+
+
+def test_feeds_come_back_as_written(spark, scratch):
+    paths = {"census": written(scratch, "census", CENSUS), "rates": written(scratch, "rates", RATES)}
+    got = {tuple(row) for row in load_feeds(spark, paths, f"{scratch}/tables").collect()}
+    assert got == {
+        ("census", "0012", ' São; "João"\r\ndo Sul ', "MG", 1200, 2022, None, None, None),
+        ("census", "0013", "", "SP", None, None, None, None, None),
+        ("rates", None, None, None, None, None, date(2024, 1, 5), Decimal("4.912300"), Decimal("4.900000"))}
+
+
+@pytest.mark.parametrize("line", [
+    "2024-01-06;4.9", "2024-01-06;4.9;4.9;1", "2024-01-06;4.9;x", "2024-01-06;4.9;4.9000001", "2024-01-06;1234567.0;4.9", "yesterday;4.9;4.9"])
+def test_malformed_lines_fail_the_load(spark, scratch, line):
+    paths = {"census": written(scratch, "census", CENSUS), "rates": written(scratch, "rates", RATES + line + "\n")}
+    with pytest.raises(Exception, match="(?i)malformed|does not fit"):
+        load_feeds(spark, paths, f"{scratch}/tables")
