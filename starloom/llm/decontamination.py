@@ -22,8 +22,8 @@ from starloom.llm.text_arrays import ByteHasher, text_slices, word_bounds
 WINDOW = 13
 #: Distance of sampled suffix positions in the text.
 SAMPLE = 4
-#: Benchmark text searched in one pass over the documents; more text takes more passes.
-BLOCK_CHARS = 32 << 20
+#: Benchmark text searched in one pass over the documents; more text takes more passes. A million characters take about 200 MB on the driver.
+BLOCK_CHARS = 2 << 20
 _WORD = np.zeros(256, dtype=bool)
 _WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _FOLD = np.arange(256)
