@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from starloom.llm.text_arrays import ByteHasher
+from starloom.llm.text_arrays import ByteHasher, mix
 
 
 class SuffixOrder:
@@ -80,8 +80,36 @@ class HashCollision(Exception):
 def repeated_suffixes(data: np.ndarray, positions: np.ndarray, buckets: np.ndarray, length: int) -> np.ndarray:
     """For each position, whether an earlier one of its bucket starts the same ``length`` bytes.
 
-    Earlier means before it in ``positions``.
+    Earlier means before it in ``positions``. Positions are grouped by the hash of their
+    bytes, and equal hashes are checked byte for byte. Only if two different strings share a
+    hash are the suffixes sorted.
     """
+    hasher = ByteHasher(seed=7)
+    key = mix(hasher.ranges(hasher.prefix(data), positions, positions + length) + mix(buckets))
+    order = np.argsort(key, kind="stable")
+    later = np.flatnonzero(key[order[1:]] == key[order[:-1]]) + 1
+    own, other = order[later], order[later - 1]
+    if (buckets[own] != buckets[other]).any() or not _same_bytes(data, positions[own], positions[other], length):
+        return _sorted_repeats(data, positions, buckets, length)
+    repeated = np.zeros(len(positions), dtype=bool)
+    repeated[own] = True
+    return repeated
+
+
+def _same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> bool:
+    """Whether all pairs of strings agree. A pair one byte after another pair only adds its last byte."""
+    partner = np.full(len(data) + 1, -2, dtype=np.int64)
+    partner[a] = b
+    whole = np.flatnonzero(partner[a - 1] != b - 1)  # position 0 looks at the unused last place
+    if (data[a + length - 1] != data[b + length - 1]).any():
+        return False
+    reach = np.arange(length)
+    parts = (whole[first:first + (1 << 16)] for first in range(0, len(whole), 1 << 16))
+    return all((data[a[part, None] + reach] == data[b[part, None] + reach]).all() for part in parts)
+
+
+def _sorted_repeats(data: np.ndarray, positions: np.ndarray, buckets: np.ndarray, length: int) -> np.ndarray:
+    """As ``repeated_suffixes``, by sorting the suffixes of each bucket."""
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(np.concatenate([[True], np.diff(buckets[order]) != 0])[:len(order)])
     sizes = np.diff(np.append(starts, len(order)))

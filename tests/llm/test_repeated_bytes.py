@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from starloom.llm import repeated_bytes
+from starloom.llm import repeated_bytes, suffix_sort
 from starloom.llm.suffix_sort import SuffixOrder, repeated_suffixes
 
 
@@ -54,3 +54,17 @@ def test_suffix_sort_equals_sorted():
     buckets, seen = np.repeat(np.arange(5), size).astype(np.uint64), set()
     want = [(key := (b, data[p:p + 8].tobytes())) in seen or seen.add(key) is not None for b, p in zip(buckets.tolist(), positions)]
     assert repeated_suffixes(data, positions, buckets, 8).tolist() == want
+
+
+def test_strings_are_compared_without_sorting_suffixes(monkeypatch):
+    rng = np.random.default_rng(5)
+    data = np.tile(rng.integers(0, 3, 4000).astype(np.uint8), 2)
+    positions, buckets = rng.permutation(7900), rng.integers(0, 2, 7900).astype(np.uint64)
+    sort = suffix_sort._sorted_repeats
+    want = sort(data, positions, buckets, 100)
+    monkeypatch.setattr(suffix_sort, "_sorted_repeats", None)
+    assert want.any() and (repeated_suffixes(data, positions, buckets, 100) == want).all()
+    # one hash for all strings: they are told apart by sorting
+    monkeypatch.setattr(suffix_sort, "_sorted_repeats", sort)
+    monkeypatch.setattr(suffix_sort.ByteHasher, "ranges", lambda self, prefix, start, end: np.zeros(len(start), dtype=np.uint64))
+    assert (repeated_suffixes(data, positions, buckets, 100) == want).all()
