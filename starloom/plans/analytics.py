@@ -45,6 +45,17 @@ def rfm_zscores(spark: SparkSession, raw_dir: str) -> DataFrame:
     return z.select("customer_key", F.col("z_recency_days").alias("z_recency"), "z_orders", "z_value")
 
 
+def _stored_zscores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The z-scores read from storage, in as many partitions as their size asks for.
+
+    Clustering passes over them hundreds of times, and each pass costs a task per
+    partition; a computed result would bring one for every shuffle partition.
+    """
+    path = open_warehouse(spark, raw_dir).path("rfm_zscores")
+    rfm_zscores(spark, raw_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 class _Segments:
     """Per-session memo of the fitted clustering, so dependent reports reuse one fit."""
     cache: dict[tuple, DataFrame] = {}
@@ -62,7 +73,7 @@ def customer_segments(spark: SparkSession, raw_dir: str, k: int = 3, restarts: i
 def _fit_segments(spark: SparkSession, raw_dir: str, key, k: int, restarts: int, seed: int) -> DataFrame:
     if key not in _Segments.cache:
         wh = open_warehouse(spark, raw_dir)
-        model, clustered = kmeans_best_of(rfm_zscores(spark, raw_dir), ["z_recency", "z_orders", "z_value"],
+        model, clustered = kmeans_best_of(_stored_zscores(spark, raw_dir), ["z_recency", "z_orders", "z_value"],
                                           k=k, restarts=restarts, seed=seed)
         fit = f"k{k}-restarts{restarts}-seed{seed}"
         model.write().overwrite().save(wh.path(f"models/customer_segments/{fit}"))

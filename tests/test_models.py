@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.models import fit_trend, forecast, kmeans_best_of, monthly_series, standardize_features
+from starloom.plans import analytics
 
 # Worked example: 24 months of grocery revenue, 2024-10 to 2026-09, with known fit and forecast.
 SERIES = [24596.93, 26653.14, 49331.29, 22526.90, 21516.77, 26432.49, 24004.53, 19587.31, 22972.75, 25255.47,
@@ -60,3 +62,24 @@ def test_zscores_and_planted_clusters(spark):
     for r in clustered.collect():
         groups.setdefault(r.cluster, set()).add(r.id // 100)
     assert len(groups) == 3 and all(len(v) == 1 for v in groups.values())
+
+
+def test_clustering_reads_few_partitions(spark, sf001, monkeypatch):
+    seen = []
+
+    def count(df, *_, **__):
+        seen.append(df.rdd.getNumPartitions())
+        raise InterruptedError
+
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(analytics, "kmeans_best_of", count)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with pytest.raises(InterruptedError):
+            analytics.customer_segments(spark, sf001, restarts=1, seed=5)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert seen[0] <= 8
