@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starloom.plans import facts
 from starloom.operators.joins import (bounded_broadcast, carry_forward, latest_version, normalized_join,
                                       preferred_child, standardize_labels, subset_dimension)
 
@@ -64,3 +65,10 @@ def test_bounded_broadcast_falls_back_above_the_bound(spark):
     joined_big = spark.range(100).join(bounded_broadcast(big, 10), "id")
     assert joined_small.count() == 5 and joined_big.count() == 50
     assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_large_loads_are_dealt_into_small_tasks(spark):
+    lines = spark.range(3000).selectExpr("id AS line_id", "id % 700 AS sale_id")
+    dealt = facts.in_small_tasks(lines, "sale_id", rows=100)
+    assert dealt.rdd.getNumPartitions() == 30 and dealt.exceptAll(lines).count() == 0 and dealt.count() == 3000
+    assert facts.in_small_tasks(lines, "sale_id") is lines
