@@ -5,7 +5,7 @@ text with a smaller id, or further up in the same text. Every such string has an
 its short substring with the smallest hash, so equal strings share their anchor. Texts
 are cut into spans of strings with one anchor. Spans whose anchor is unique cannot
 repeat, spans equal to an earlier one repeat whole, and only the strings of the rest
-are compared, by a suffix sort per anchor.
+are compared, anchor by anchor.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from starloom.llm.text_arrays import ByteHasher, TextSlice, mix, text_slices
 
 LENGTH = 100
 ANCHOR = 24
-#: Strings compared by one suffix sort, unless a single anchor has more.
+#: Strings compared at once, unless a single anchor has more.
 SORTED_AT_ONCE = 1 << 20
 _FIRST_ID = -(1 << 63)
 
