@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import audits
+from starloom.plans import audits, load
 from starloom.plans.warehouse import open_warehouse
 from starloom.sources.staging import SchemaMismatch, read_raw
 
@@ -30,3 +30,12 @@ def test_schema_mismatch_fails(spark, sf001, scratch):
     bad.write.parquet(os.path.join(scratch, "census_cities.parquet"))
     with pytest.raises(SchemaMismatch):
         read_raw(spark, scratch, "census_cities")
+
+
+def test_a_job_stages_only_the_tables_it_reads(spark, sf001, scratch):
+    # A source folder that holds nothing but what customers are built from.
+    for name in ("parties", "export_orders"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    got, want = load.customer_history_refresh(spark, scratch), load.customer_history_refresh(spark, sf001)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
