@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import in_small_tasks
 from starloom.plans import audits, load
 from starloom.plans.warehouse import open_warehouse
+from starloom.sources import staging
 from starloom.sources.staging import SchemaMismatch, read_raw
 
 
@@ -39,3 +42,12 @@ def test_a_job_stages_only_the_tables_it_reads(spark, sf001, scratch):
     got, want = load.customer_history_refresh(spark, scratch), load.customer_history_refresh(spark, sf001)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_rows_of_a_large_table_are_grouped_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(staging, "in_small_tasks", partial(in_small_tasks, rows=100))
+    # Made-up rate quotes: 1,000 rows in one partition, each twice.
+    rows = spark.range(1000).selectExpr("id % 500 AS quote_id", "TIMESTAMP_NTZ '2025-01-01' AS quote_ts", "1.5D AS buy_rate", "1.6D AS sell_rate")
+    groups = staging.group_copies(rows.coalesce(1), "usd_quotes")
+    assert "REPARTITION_BY_NUM" in groups._jdf.queryExecution().executedPlan().toString()
+    assert groups.count() == 500 and groups.where("_copies = 2 AND _valid").count() == 500
