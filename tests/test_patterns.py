@@ -19,6 +19,13 @@ def test_large_baskets_give_every_pair_once(spark, monkeypatch):
     assert len(got) == len(want) and {(r.item_a, r.item_b): r.together for r in got} == want
 
 
+def test_usual_baskets_are_paired_where_they_lie(spark):
+    rows = spark.range(4000).selectExpr("id % 1000 AS basket", "id AS item").repartition(8, "basket")
+    plan = patterns.count_pairs(rows, "basket", "item")._jdf.queryExecution().executedPlan().toString()
+    usual = plan[plan.index("Union"):plan.index("Join")]
+    assert "ENSURE_REQUIREMENTS" not in usual and "REPARTITION_BY_NUM" in usual
+
+
 def test_brazilian_destinations_carry_the_name_of_their_state(spark, sf001):
     states = spark.read.parquet(f"{sf001}/districts.parquet").select("state_code", F.col("state_name").alias("known")).distinct()
     places = load.dim_location(spark, sf001).where("country = 'Brasil'").join(states, "state_code")
