@@ -8,8 +8,6 @@ store and a lost task is simply run again.
 
 from __future__ import annotations
 
-import functools
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -19,27 +17,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.byte_bpe import PieceIds
+from starloom.llm.byte_level_ids import loaded
 from starloom.llm.rans import EncodedBlock, RangeCoder, scaled_frequencies
 from starloom.llm.storage import stored
 
 #: Ids after which a block is closed; a longer document makes a longer block.
 BLOCK_TOKENS = 1 << 20
 _PLACE = "shard int, block int, start long"
-_RAW = f"{_PLACE}, doc_ids array<long>, sizes array<int>, ids binary"
+_RAW = f"{_PLACE}, doc_ids array<long>, sizes array<int>, ids binary, seen array<int>, counts array<long>"
 _CODED = f"{_PLACE}, doc_ids array<long>, sizes array<int>, words binary, states binary, positions array<long>, crc32 long"
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> PieceIds:
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    loaded = Tokenizer.from_str(tokenizer)
-    loaded.encode_special_tokens = True  # their names in a text are ordinary text
-    return PieceIds(lambda text: loaded.encode(text, add_special_tokens=False).ids)
-
-
 def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
     fields = [field.split() for field in columns.split(", ")]
@@ -47,26 +35,33 @@ def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
         [pa.array(values, types[kind]) for values, (_, kind) in zip(zip(*rows), fields)], names=[name for name, _ in fields])
 
 
+def _raw_block(*place_and_documents, ids: bytes) -> pa.RecordBatch:
+    """A block with the ids that occur in it and how often, so that counting need not read it again."""
+    counts = np.bincount(np.frombuffer(ids, dtype="<u4"))
+    seen = np.flatnonzero(counts)
+    return _batch([(*place_and_documents, ids, seen, counts[seen])], _RAW)
+
+
 def tokenize_in_order(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Raw blocks of ids in ascending order of document; each document ends with ``end_id``."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = loaded(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         shard, block, start, size, held, doc_ids, sizes = TaskContext.get().partitionId(), 0, 0, 0, [], [], []
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.pack(text.as_py() or "") + end
+            for doc, ids in zip(batch.column(0), encoder.pack(text.as_py() or "" for text in batch.column(1))):
+                ids += end
                 held.append(ids)
                 doc_ids.append(doc.as_py())
                 sizes.append(len(ids) // 4)
                 size += sizes[-1]
                 if size >= BLOCK_TOKENS:
-                    yield _batch([(shard, block, start, doc_ids, sizes, b"".join(held))], _RAW)
+                    yield _raw_block(shard, block, start, doc_ids, sizes, ids=b"".join(held))
                     block, start, size, held, doc_ids, sizes = block + 1, start + size, 0, [], [], []
         if held:
-            yield _batch([(shard, block, start, doc_ids, sizes, b"".join(held))], _RAW)
+            yield _raw_block(shard, block, start, doc_ids, sizes, ids=b"".join(held))
 
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,15 +73,14 @@ def token_counts(raw: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
-                small, large = sorted((counts, more), key=len)
-                large[:len(small)] += small
-                counts = large
+            ids, n = (column.flatten().to_numpy() for column in batch.columns)
+            if len(ids) and ids.max() >= len(counts):
+                counts = np.concatenate([counts, np.zeros(ids.max() + 1 - len(counts), dtype=np.int64)])
+            np.add.at(counts, ids, n)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
 
-    found = raw.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = raw.select("seen", "counts").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, dtype=np.int64)
     counts[found["id"]] = found["n"]
     return counts
@@ -110,7 +104,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, id_col
                 made = coder.encode(np.frombuffer(ids, dtype="<u4"))
                 yield _batch([(*place, made.words.tobytes(), made.states.tobytes(), made.positions.tolist(), zlib.crc32(ids))], _CODED)
 
-    return stored(raw.mapInArrow(run, _CODED), partition_by="shard"), frequencies
+    return stored(raw.drop("seen", "counts").mapInArrow(run, _CODED), partition_by="shard"), frequencies
 
 
 def read_token_blocks(blocks: DataFrame, frequencies: np.ndarray) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from starloom.llm import byte_bpe, html_text, language_mix, secret_scan, token_blocks
+from starloom.llm import byte_bpe, byte_level_ids, html_text, language_mix, secret_scan, token_blocks
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "it's\n\n 12 ümlaut… ", "x\x1c \x85 y", "é" * 3000, "<|endoftext|> end", "tab\t tab 　 wide", " lead", "a b c"]
 
@@ -45,6 +45,25 @@ def test_token_blocks_read_back_in_order(spark, folder):
         start += len(want)
 
 
+def test_words_of_token_blocks_are_encoded_together(folder, monkeypatch):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        ours = byte_level_ids.ByteLevelIds(file.read())
+    theirs = Tokenizer.from_file(path)
+    theirs.encode_special_tokens = True
+    calls, encode = [], ours._encode
+    monkeypatch.setattr(ours, "_encode", lambda texts: calls.extend(texts) or encode(texts))
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=9)) + rng.choice(["", ".", "!?", "'s", "7", "'d,", "é"]) for _ in range(6400)]
+    texts = ["".join(word + rng.choice("  \n") for word in words[i:i + 64]) + "end" for i in range(0, 6400, 64)]
+    assert [list(memoryview(ids).cast("I")) for ids in ours.pack(texts)] == [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(calls) <= 120
+    # made up: white space and signs in places where words and pre-tokens meet
+    bits = ["a", "B", "é", "'s", "'", "1", "½", "中", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000", ".", "?!", "<|endoftext|>", "\x00", "Ġ", "Ċ"]
+    texts = ["", " ", "\n", *("".join(rng.choices(bits, k=rng.randint(1, 9))) for _ in range(20000))]
+    assert [list(memoryview(ids).cast("I")) for ids in ours.pack(texts)] == [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_blocks_of_an_empty_table(spark, folder):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert token_blocks.token_block_index(*token_blocks.write_token_blocks(empty, os.path.join(folder, "byte_bpe_50k.json"), 2)).count() == 0
